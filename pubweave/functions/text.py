@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters Python's str.strip() and str.split() treat as white space
 # (Unicode White_Space plus the four ASCII separators 0x1C-0x1F), as a Java regex class.
@@ -111,7 +112,7 @@ def _redecode_one(s):
     return s
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _redecode(s: pd.Series) -> pd.Series:
     return s.map(_redecode_one, na_action="ignore")
 
