@@ -35,8 +35,8 @@ def pending_keywords(df: DataFrame, retry_errors: str = "after_first_blank", key
 
     'never' selects blank rows, 'always' blank or error rows, and
     'after_first_blank' blank or error rows from the first blank row on (none if
-    no row is blank).  The start is one scalar aggregate joined back as a
-    broadcast single row.
+    no row is blank).  The start is one scalar aggregate; as a literal bound it
+    also reaches the scan as a pushed filter.
     """
     if retry_errors not in RETRY_POLICIES:
         raise ValueError(f"retry_errors must be one of {RETRY_POLICIES}")
@@ -45,12 +45,10 @@ def pending_keywords(df: DataFrame, retry_errors: str = "after_first_blank", key
         return df.where(blank)
     if retry_errors == "always":
         return df.where(blank | error)
-    start = df.where(blank).agg(F.min(order).alias("__start"))
-    return (
-        df.where(blank | error)
-        .join(F.broadcast(start), F.col(order) >= F.col("__start"))
-        .drop("__start")
-    )
+    start = df.where(blank).agg(F.min(order)).first()[0]
+    if start is None:
+        return df.where(F.lit(False))
+    return df.where((F.col(order) >= F.lit(start)) & (blank | error))
 
 
 def pending_titles(df: DataFrame, flag: str = "clean_data_flag") -> DataFrame:
