@@ -29,23 +29,32 @@ def keyword_pieces(c, delimiter: str = ",") -> Column:
     return F.filter(trimmed, lambda x: x != F.lit(""))
 
 
-def repair_locants(pieces: Column) -> Column:
+def shifted(arr: Column, by: int) -> Column:
+    """``arr`` moved by ``by`` places (-1: previous element, +1: next element),
+    null where there is none; same length as ``arr``."""
+    n = F.size(arr)
+    gap = F.array(F.lit(None).cast("string"))
+    rest = F.slice(arr, 1, F.greatest(n - 1, F.lit(0))) if by < 0 else F.slice(arr, 2, F.greatest(n - 1, F.lit(0)))
+    moved = F.concat(gap, rest) if by < 0 else F.concat(rest, gap)
+    return F.when(n > 0, moved).otherwise(F.array().cast("array<string>"))
+
+
+def repair_locants(pieces: Column, keep_trailing: bool = True) -> Column:
     """Glue all-digit pieces to the piece after them within one array.
 
-    Element ``i`` survives unless it is all digits and not last; a non-digit
-    element preceded by a digit element becomes ``digits,element``.
+    A piece survives unless it is all digits and followed by another piece; a
+    non-digit piece after a digit piece becomes ``digits,piece``.  With
+    ``keep_trailing=False`` a digit piece at the end is dropped as well.
+    Neighbours come from shifted copies joined with ``zip_with``, so each
+    element is visited once.
     """
-    n = F.size(pieces)
-    tagged = F.transform(
-        pieces,
-        lambda x, i: F.struct(
-            x.alias("kw"),
-            i.alias("i"),
-            x.rlike(DIGITS).alias("digit"),
-            F.get(pieces, i - 1).alias("prev"),
-        ),
-    )
-    kept = F.filter(tagged, lambda s: (~s["digit"]) | (s["i"] == n - 1))
+    with_prev = F.zip_with(pieces, shifted(pieces, -1), lambda x, p: F.struct(x.alias("kw"), p.alias("prev")))
+    tagged = F.zip_with(with_prev, shifted(pieces, 1), lambda s, nx: F.struct(
+        s["kw"].alias("kw"), s["prev"].alias("prev"), nx.alias("next"), s["kw"].rlike(DIGITS).alias("digit")))
+    if keep_trailing:
+        kept = F.filter(tagged, lambda s: (~s["digit"]) | s["next"].isNull())
+    else:
+        kept = F.filter(tagged, lambda s: ~s["digit"])
     return F.transform(
         kept,
         lambda s: F.when(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.functions.keywords import DIGITS, keyword_array, keyword_pieces
+from pubweave.functions.keywords import DIGITS, keyword_array, keyword_pieces, repair_locants
 from pubweave.functions.text import col_
 from pubweave.operators.ordering import dense_index, previous_non_null
 
@@ -72,20 +72,9 @@ def explode_keywords(df: DataFrame, order: str, keywords: str = "keywords", titl
     full = F.when(consumes, F.concat(F.array(held), F.col("__p"))).otherwise(F.col("__p"))
     is_last_article = F.col("__sent")
     seq = seq.withColumn("__seq", full)
-    seq = seq.withColumn("__n", F.size("__seq"))
-    tagged = F.transform(
-        F.col("__seq"),
-        lambda x, i: F.struct(x.alias("kw"), i.alias("i"), x.rlike(DIGITS).alias("digit"),
-                              F.get(F.col("__seq"), i - 1).alias("prev")),
-    )
     # Digit pieces never stand alone here: they are consumed by the next piece,
     # possibly in a later article; only the sentinel emits a held number as is.
-    kept = F.filter(tagged, lambda s: (~s["digit"]) | (is_last_article & (s["i"] == F.col("__n") - 1)))
-    out_arr = F.transform(
-        kept,
-        lambda s: F.when((~s["digit"]) & s["prev"].isNotNull() & s["prev"].rlike(DIGITS),
-                         F.concat(s["prev"], F.lit(","), s["kw"])).otherwise(s["kw"]),
-    )
+    out_arr = F.when(is_last_article, F.col("__seq")).otherwise(repair_locants(F.col("__seq"), keep_trailing=False))
     return seq.select("article_index", title, F.posexplode(out_arr).alias("position", "keyword")).select(
         "article_index", F.col("position").cast("int").alias("position"), col_(title), "keyword"
     )
