@@ -118,6 +118,8 @@ def append_results(spark: SparkSession, calls: DataFrame, log_dir: str) -> DataF
     """Append new results to the log folder and return exactly the rows written,
     read back (so later steps never trigger a second call)."""
     batch = F.lit(int(time.time_ns() // 1000))
+    # The stored answer is the trimmed text that is applied, so a reused result equals a fresh one.
+    calls = calls.withColumn("answer", utrim("answer"))
     stamped = calls.withColumn(
         "log_id", F.abs(F.xxhash64(batch, "master_ord", "task", "attempt", "logged_at"))
     ).withColumn("__batch", batch)
