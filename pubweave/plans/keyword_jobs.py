@@ -121,3 +121,12 @@ def keyword_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = counts.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("category"))).cast("int"))
     return write_table(spark, ranked.select("category", "count", "rank"), "category-counts")
+
+
+def merged_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword publication, author and row counts over the master as the next
+    merge would leave it (new export rows appended, deduplicated)."""
+    from pubweave.plans.merge_jobs import merge_master
+
+    merged, _ = merge_master(spark, base_dir)
+    return keyword_counts(kw.keyword_rows(merged, keep=("name", "title")))
