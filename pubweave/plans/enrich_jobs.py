@@ -139,3 +139,22 @@ def full_refresh(spark: SparkSession, base_dir: str, keyword_fn: Callable[[str,
     cleaned = enrich.clean_titles(with_kw, stored, title_fn, log_dir, model).drop("called")
     final = cleaned.drop("master_ord").withColumnRenamed("__master_ord", "master_ord").select(*merged.columns)
     return write_table(spark, final, "refresh-master")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the job returns.
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]"
+
+RESUME_FROM_ENRICH_LOG_SQL = f"""
+WITH ok AS (SELECT master_ord, task, arg_max(answer, (logged_at, log_id)) AS answer
+            FROM enrich_log WHERE status = 'ok' GROUP BY master_ord, task)
+SELECT m.master_ord,
+  CASE WHEN (m.keywords IS NULL OR regexp_replace(m.keywords, '^{_WS}+|{_WS}+$', '', 'g') IN ('', '!ERROR'))
+        AND k.master_ord IS NOT NULL THEN k.answer ELSE m.keywords END AS keywords,
+  CASE WHEN (m.clean_data_flag IS NULL OR m.clean_data_flag = 0) AND c.master_ord IS NOT NULL
+       THEN c.answer ELSE m.clean_title END AS clean_title,
+  CASE WHEN (m.clean_data_flag IS NULL OR m.clean_data_flag = 0) AND c.master_ord IS NOT NULL
+       THEN 1 ELSE m.clean_data_flag END AS clean_data_flag
+FROM pub_master m
+LEFT JOIN ok k ON k.master_ord = m.master_ord AND k.task = 'keywords'
+LEFT JOIN ok c ON c.master_ord = m.master_ord AND c.task = 'clean_title'
+"""

@@ -261,3 +261,23 @@ def consolidate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     std = keyed.groupBy("__key").agg(
         F.min(F.struct("__ord", "__short"))["__short"].alias("standardized_name"))
     return keyed.join(std, "__key").select(*OUTER_COLUMNS, "standardized_name")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+LATEST_API_RESPONSES_SQL = """
+WITH d AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY resp_id ORDER BY fetched_at) = 1)
+SELECT source, request_key, page,
+  arg_max(resp_id, (fetched_at, resp_id)) AS resp_id, arg_max(status, (fetched_at, resp_id)) AS status,
+  max(fetched_at) AS fetched_at, arg_max(length(body), (fetched_at, resp_id))::BIGINT AS body_chars,
+  count(*) AS fetches, count(*) FILTER (WHERE status <> 200) AS failures
+FROM d GROUP BY source, request_key, page
+"""
+
+FETCH_FAILURE_REPORT_SQL = """
+WITH d AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY resp_id ORDER BY fetched_at) = 1),
+l AS (SELECT source, request_key, arg_max(status, (fetched_at, resp_id)) AS st FROM d GROUP BY source, request_key),
+f AS (SELECT source, count(*) AS failed_keys FROM l WHERE st <> 200 GROUP BY source)
+SELECT d.source, d.status, count(*) AS responses, count(DISTINCT d.request_key) AS keys,
+  min(d.fetched_at) AS first_at, max(d.fetched_at) AS last_at, coalesce(any_value(f.failed_keys), 0) AS failed_keys
+FROM d LEFT JOIN f ON d.source = f.source GROUP BY d.source, d.status
+"""

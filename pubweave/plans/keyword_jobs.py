@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pubweave.functions.text import year_of
 from pubweave.operators import keywords as kw
 from pubweave.operators import vocabulary as voc
-from pubweave.plans.merge_jobs import write_table
+from pubweave.plans.merge_jobs import merge_master, write_table
 from pubweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,45 @@ def keyword_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword publication, author and row counts over the master as the next
     merge would leave it (new export rows appended, deduplicated)."""
-    from pubweave.plans.merge_jobs import merge_master
-
     merged, _ = merge_master(spark, base_dir)
     return keyword_counts(kw.keyword_rows(merged, keep=("name", "title")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]"
+_TRIM = "regexp_replace({c}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_KEYWORD_ROWS = f"""
+p AS (
+  SELECT *, [{_TRIM.replace('{c}', 'x')} for x in string_split(coalesce(keywords, ''), ',') if {_TRIM.replace('{c}', 'x')} <> '']
+         AS pieces
+  FROM pub_master
+  WHERE keywords IS NULL OR {_TRIM.replace('{c}', 'keywords')} NOT IN ('!ERROR', 'NA')),
+k AS (
+  SELECT *, [CASE WHEN i > 1 AND NOT regexp_full_match(pieces[i], '[0-9]+') AND regexp_full_match(pieces[i - 1], '[0-9]+')
+                  THEN pieces[i - 1] || ',' || pieces[i] ELSE pieces[i] END
+             for i in range(1, len(pieces) + 1)
+             if NOT regexp_full_match(pieces[i], '[0-9]+') OR i = len(pieces)] AS kws
+  FROM p),
+rows AS (SELECT name, title, publication_date, unnest(kws) AS keyword FROM k)
+"""
+
+KEYWORD_PUBLICATION_COUNTS_SQL = f"""
+WITH {_KEYWORD_ROWS}
+SELECT keyword, count(DISTINCT title) AS publications, count(DISTINCT name) AS authors, count(*) AS rows
+FROM rows GROUP BY keyword
+"""
+
+KEYWORD_COUNTS_BY_YEAR_SQL = f"""
+WITH {_KEYWORD_ROWS}
+SELECT keyword,
+  CASE WHEN regexp_full_match(substr(publication_date, 1, 4), '[0-9]{{4}}') THEN substr(publication_date, 1, 4)::INT END
+    AS year,
+  count(DISTINCT title) AS publications, count(*) AS rows
+FROM rows GROUP BY ALL
+"""
+
+CATEGORY_VOCAB_SQL = """
+SELECT mesh AS term, arg_max(category, cat_ord) AS category,
+  (row_number() OVER (ORDER BY min(cat_ord)) - 1)::INT AS term_ord
+FROM mesh_categories GROUP BY mesh
+"""

@@ -205,3 +205,125 @@ def standardize_author_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_rows(df: DataFrame, keys, order) -> DataFrame:
     return first_per_key(df, keys, order)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# WS is Python's white space as an RE2 class.
+WS = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]"
+
+
+def _trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+ARTICLE_INDEX_SQL = """
+SELECT master_ord, (row_number() OVER (ORDER BY master_ord) - 1)::BIGINT AS article_index FROM pub_master
+"""
+
+DEDUPE_KEEP_FIRST_SQL = """
+SELECT master_ord, name, title, doi FROM pub_master
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY master_ord) = 1
+"""
+
+DEDUPE_PREFER_METADATA_SQL = """
+SELECT master_ord, title, doi FROM pub_master
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY (doi IS NULL), master_ord) = 1
+"""
+
+PROPAGATE_IDS_SQL = """
+SELECT master_ord, name,
+  CASE WHEN name IS NULL THEN orcid ELSE coalesce(orcid,
+    last_value(orcid IGNORE NULLS) OVER (PARTITION BY name ORDER BY master_ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    first_value(orcid IGNORE NULLS) OVER (PARTITION BY name ORDER BY master_ord ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) END AS orcid,
+  CASE WHEN name IS NULL THEN scopus_id ELSE coalesce(scopus_id,
+    last_value(scopus_id IGNORE NULLS) OVER (PARTITION BY name ORDER BY master_ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    first_value(scopus_id IGNORE NULLS) OVER (PARTITION BY name ORDER BY master_ord ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) END AS scopus_id
+FROM pub_master
+"""
+
+NEW_RECORDS_SQL = f"""
+WITH e AS (
+  SELECT export_ord, name,
+    CASE WHEN title IS NULL THEN NULL
+         WHEN subtitle IS NOT NULL AND {_trim_sql('subtitle')} <> '' AND lower({_trim_sql('subtitle')}) <> 'nan'
+         THEN {_trim_sql('title')} || ': ' || {_trim_sql('subtitle')}
+         ELSE {_trim_sql('title')} END AS title,
+    journal, publication_date, doi, pub_type
+  FROM element_exports)
+SELECT * FROM e WHERE NOT EXISTS (
+  SELECT 1 FROM pub_master m WHERE m.name IS NOT DISTINCT FROM e.name AND m.title IS NOT DISTINCT FROM e.title)
+"""
+
+REFRESH_COLUMNS_SQL = """
+WITH s AS (SELECT * FROM scrape_rows QUALIFY row_number() OVER (PARTITION BY title ORDER BY scrape_ord) = 1)
+SELECT m.master_ord, m.title, s.article_affiliation, s.orcid, s.scopus_id, s.abstract
+FROM pub_master m LEFT JOIN s ON m.title IS NOT DISTINCT FROM s.title
+"""
+
+DISTINCT_AUTHOR_TITLES_SQL = """
+SELECT name, title, min(master_ord) AS first_ord, count(*) AS rows,
+  (row_number() OVER (ORDER BY min(master_ord)) - 1)::BIGINT AS pair_index
+FROM pub_master GROUP BY name, title
+"""
+
+CURATION_RULES_SQL = """
+SELECT master_ord, title,
+  CASE WHEN regexp_full_match(substr(publication_date, 1, 4), '[0-9]{4}')
+        AND substr(publication_date, 1, 4)::INT < 1950 THEN NULL ELSE publication_date END AS publication_date
+FROM pub_master WHERE hide_row IS DISTINCT FROM 1
+"""
+
+_ID_PRESENT = "({c} IS NOT NULL AND {t} <> '' AND lower({t}) <> 'nan')"
+
+FILTER_IDENTIFIED_SQL = f"""
+SELECT master_ord, name, title, orcid, scopus_id FROM pub_master
+WHERE {_ID_PRESENT.format(c='orcid', t=_trim_sql('orcid'))} OR {_ID_PRESENT.format(c='scopus_id', t=_trim_sql('scopus_id'))}
+"""
+
+PENDING_TITLE_ROWS_SQL = """
+SELECT master_ord, title, clean_title, clean_data_flag FROM pub_master
+WHERE clean_data_flag IS NULL OR clean_data_flag = 0
+"""
+
+PENDING_KEYWORD_ROWS_SQL = f"""
+WITH k AS (SELECT master_ord, keywords,
+             keywords IS NULL OR {_trim_sql('keywords')} = '' AS blank,
+             coalesce({_trim_sql('keywords')} = '!ERROR', false) AS err FROM pub_master)
+SELECT master_ord, keywords FROM k
+WHERE (blank OR err) AND master_ord >= (SELECT min(master_ord) FROM k WHERE blank)
+"""
+
+MOJIBAKE_REPORT_SQL = """
+WITH t AS (
+  SELECT 'pub_master' AS source, title FROM pub_master UNION ALL
+  SELECT 'element_exports', title FROM element_exports UNION ALL
+  SELECT 'pubmed_export', title FROM pubmed_export)
+SELECT source, count(*) AS titles,
+  count(*) FILTER (WHERE regexp_matches(title, 'Œ|‚Ä|â€|Ã|Î|Ï')) AS suspect,
+  CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE regexp_matches(title, 'Œ|‚Ä|â€|Ã|Î|Ï')))::DOUBLE / count(*) END AS share
+FROM t WHERE title IS NOT NULL GROUP BY source
+"""
+
+VALIDATE_EXPORTS_SQL = f"""
+SELECT export_ord,
+  CASE WHEN name IS NULL OR {_trim_sql('name')} = '' THEN 'missing_name'
+       WHEN title IS NULL OR {_trim_sql('title')} = '' THEN 'missing_title'
+       WHEN publication_date IS NOT NULL AND NOT regexp_full_match(publication_date,
+            '[0-9]{{4}}(-(0[1-9]|1[0-2])(-(0[1-9]|[12][0-9]|3[01]))?)?') THEN 'bad_date' END AS reason
+FROM element_exports
+"""
+
+ATTACH_METRICS_SQL = """
+WITH a AS (SELECT * FROM altmetric_rows QUALIFY row_number() OVER (
+  PARTITION BY title, authors_at_institution, publication_date, doi, news_mentions, x_mentions, mendeley_readers,
+  dimensions_citations, attention_score ORDER BY metric_ord) = 1)
+SELECT m.master_ord, m.title, m.authors_at_institution, m.publication_date, m.doi, m.news_mentions, m.x_mentions,
+  m.mendeley_readers, m.dimensions_citations, m.attention_score, a.journal_collection_title
+FROM pub_master m LEFT JOIN a ON m.title IS NOT DISTINCT FROM a.title
+  AND m.authors_at_institution IS NOT DISTINCT FROM a.authors_at_institution
+  AND m.publication_date IS NOT DISTINCT FROM a.publication_date AND m.doi IS NOT DISTINCT FROM a.doi
+  AND m.news_mentions IS NOT DISTINCT FROM a.news_mentions AND m.x_mentions IS NOT DISTINCT FROM a.x_mentions
+  AND m.mendeley_readers IS NOT DISTINCT FROM a.mendeley_readers
+  AND m.dimensions_citations IS NOT DISTINCT FROM a.dimensions_citations
+  AND m.attention_score IS NOT DISTINCT FROM a.attention_score
+"""
