@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import col_
+from pubweave.runtime import checkpoint_root
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Column:
@@ -63,12 +64,17 @@ def dense_index(df: DataFrame, order, out: str = "row_index", partitions: int |
     The order must be total (end it with a unique column).  Range partitioning
     keeps each partition bounded; the per-partition counts table has one row per
     partition and is the only thing broadcast, so the plan holds at any size.
+    The range-partitioned, position-tagged rows are materialised once with a
+    reliable ``checkpoint()`` (in the session's checkpoint folder), so the
+    counting pass and the numbering pass see the same partitions, also after an
+    executor is lost.
     """
     order_cols = [col_(o) for o in ([order] if isinstance(order, (str, Column)) else order)]
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
+    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33)).withColumn(
         "__pos", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

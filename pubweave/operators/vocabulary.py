@@ -2,13 +2,11 @@
 
 A vocabulary is a DataFrame (term, value, term_ord): order decides which match
 wins, so it is a column, not a map.  Matching ignores case and word boundaries
-('Ear' matches 'Heart'), so token joins cannot express it.  Two exact plans:
-
-* small vocabularies (size checked with one count) are broadcast and matched by
-  a nested-loop join whose condition is a JVM ``contains``;
-* larger ones use an equi-join on the term's first three characters against
-  every three-character window of the text, then verify ``contains``; terms
-  shorter than that stay on the broadcast path (there are few of them).
+('Ear' matches 'Heart'), so token joins cannot express it.  The exact plan is
+an equi-join of every three-character window of the text with the term's first
+three characters, verified by ``contains``, with the term table broadcast when
+its checked size allows; terms shorter than three characters go through a
+broadcast nested-loop join (there are few of them).
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pubweave.operators.ordering import dense_index
 
 log = logging.getLogger(__name__)
 
-#: Largest vocabulary matched by broadcast; larger ones take the gram join.
+#: Largest term table broadcast to the window join; larger ones are shuffled.
 BROADCAST_TERMS = 200_000
 GRAM = 3
 
@@ -72,11 +70,18 @@ def substring_pairs(texts: DataFrame, text_id: str, text: Column, vocab: DataFra
                     needle: Column, broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
     """(text_id, every vocab column) for each vocab row whose ``needle`` occurs in
     ``text``.  Both are compared as given (lower-case them first to ignore case);
-    an empty needle occurs everywhere."""
+    an empty needle occurs everywhere.
+
+    Each text is cut into its distinct three-character windows and equi-joined
+    with the needles' first three characters, then ``contains`` confirms the
+    match: exact, and linear in text length rather than in vocabulary size.  The
+    needle table is broadcast when its checked size allows (a hash join, no
+    shuffle of the texts); needles shorter than three characters are matched by
+    a broadcast nested-loop join, as there are few of them.
+    """
     t = texts.select(text_id, text.alias("__hay")).where(F.col("__hay").isNotNull())
     v = vocab.withColumn("__needle", needle).where(F.col("__needle").isNotNull())
-    if _checked_size(v, broadcast_limit):
-        return t.join(F.broadcast(v), F.col("__hay").contains(F.col("__needle"))).drop("__hay", "__needle")
+    small = _checked_size(v, broadcast_limit)
     short = v.where(F.length("__needle") < GRAM)
     long = v.where(F.length("__needle") >= GRAM).withColumn("__g", F.substring("__needle", 1, GRAM))
     grams = t.select(
@@ -85,7 +90,8 @@ def substring_pairs(texts: DataFrame, text_id: str, text: Column, vocab: DataFra
             F.sequence(F.lit(1), F.greatest(F.length("__hay") - GRAM + 1, F.lit(1))),
             lambda i: F.substring("__hay", i, GRAM)))).alias("__g"),
     )
-    via_gram = grams.join(long, "__g").where(F.col("__hay").contains(F.col("__needle"))).drop("__g")
+    right = F.broadcast(long) if small else long
+    via_gram = grams.join(right, "__g").where(F.col("__hay").contains(F.col("__needle"))).drop("__g")
     via_short = t.join(F.broadcast(short), F.col("__hay").contains(F.col("__needle")))
     return via_gram.unionByName(via_short).drop("__hay", "__needle")
 
