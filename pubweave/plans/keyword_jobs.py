@@ -48,18 +48,15 @@ def keyword_publication_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_counts(rows: DataFrame) -> DataFrame:
     """Distinct publications and authors and row count per keyword.
 
-    Written as two grouped counts on (keyword, title) and (keyword, name) that
-    Spark pre-aggregates map-side, then joined per keyword.
+    One grouped aggregate with two distinct counts: Spark expands each row once
+    per distinct column and combines (keyword, value) map-side before the
+    shuffle, so the rows are scanned once and a hot keyword is never gathered
+    whole.
     """
-    by_title = rows.where(F.col("title").isNotNull()).groupBy("keyword", "title").agg(F.count(F.lit(1)).alias("n"))
-    pubs = by_title.groupBy("keyword").agg(F.count(F.lit(1)).alias("publications"))
-    by_name = rows.where(F.col("name").isNotNull()).groupBy("keyword", "name").agg(F.count(F.lit(1)).alias("n"))
-    authors = by_name.groupBy("keyword").agg(F.count(F.lit(1)).alias("authors"))
-    total = rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("rows"))
-    return (
-        total.join(pubs, "keyword", "left").join(authors, "keyword", "left")
-        .select("keyword", F.coalesce("publications", F.lit(0)).alias("publications"),
-                F.coalesce("authors", F.lit(0)).alias("authors"), "rows")
+    return rows.groupBy("keyword").agg(
+        F.count_distinct("title").alias("publications"),
+        F.count_distinct("name").alias("authors"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
