@@ -165,3 +165,53 @@ SELECT mesh AS term, arg_max(category, cat_ord) AS category,
   (row_number() OVER (ORDER BY min(cat_ord)) - 1)::INT AS term_ord
 FROM mesh_categories GROUP BY mesh
 """
+
+KEYWORD_BRIDGE_TABLE_SQL = f"""
+WITH a AS (SELECT *, (row_number() OVER (ORDER BY master_ord) - 1)::BIGINT AS article_index FROM pub_master),
+p AS (
+  SELECT article_index, title,
+    [{_TRIM.replace('{c}', 'x')} for x in string_split(coalesce(keywords, ''), ',') if {_TRIM.replace('{c}', 'x')} <> '']
+      AS pieces
+  FROM a WHERE keywords IS NULL OR {_TRIM.replace('{c}', 'keywords')} NOT IN ('!ERROR', 'NA')),
+k AS (
+  SELECT *, [CASE WHEN i > 1 AND NOT regexp_full_match(pieces[i], '[0-9]+') AND regexp_full_match(pieces[i - 1], '[0-9]+')
+                  THEN pieces[i - 1] || ',' || pieces[i] ELSE pieces[i] END
+             for i in range(1, len(pieces) + 1)
+             if NOT regexp_full_match(pieces[i], '[0-9]+') OR i = len(pieces)] AS kws
+  FROM p)
+SELECT article_index, unnest(range(len(kws)))::INT AS position, title, unnest(kws) AS keyword FROM k
+"""
+
+EXPLODE_KEYWORDS_SQL = f"""
+WITH a AS (SELECT *, (row_number() OVER (ORDER BY pubmed_ord) - 1)::BIGINT AS article_index FROM pubmed_export),
+p AS (
+  SELECT article_index, title,
+    [{_TRIM.replace('{c}', 'x')} for x in string_split(coalesce(keywords, ''), ',') if {_TRIM.replace('{c}', 'x')} <> '']
+      AS pieces
+  FROM a),
+k AS (
+  SELECT *, [CASE WHEN i > 1 AND NOT regexp_full_match(pieces[i], '[0-9]+') AND regexp_full_match(pieces[i - 1], '[0-9]+')
+                  THEN pieces[i - 1] || ',' || pieces[i] ELSE pieces[i] END
+             for i in range(1, len(pieces) + 1)
+             if NOT regexp_full_match(pieces[i], '[0-9]+') OR i = len(pieces)] AS kws
+  FROM p)
+SELECT article_index, unnest(range(len(kws)))::INT AS position, title, unnest(kws) AS keyword FROM k
+"""
+
+MESH_VOCAB_FROM_LINES_SQL = f"""
+WITH k AS (SELECT line_no, {_TRIM.replace('{c}', 'line')} AS t FROM mesh_lines),
+n AS (SELECT t, row_number() OVER (ORDER BY line_no) - 1 AS i FROM k WHERE t <> ''),
+p AS (SELECT i // 2 AS pair, max(t) FILTER (WHERE i % 2 = 0) AS term, max(t) FILTER (WHERE i % 2 = 1) AS code
+      FROM n GROUP BY i // 2 HAVING count(*) = 2)
+SELECT term, arg_max(code, pair) AS code, (row_number() OVER (ORDER BY min(pair)) - 1)::INT AS term_ord
+FROM p GROUP BY term
+"""
+
+AUTHOR_TOP_KEYWORDS_SQL = f"""
+WITH {_KEYWORD_ROWS},
+c AS (SELECT name, keyword, count(DISTINCT title) AS publications FROM rows
+      WHERE name IS NOT NULL AND title IS NOT NULL GROUP BY name, keyword)
+SELECT name, rank::INT AS rank, keyword, publications FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY publications DESC, keyword) AS rank FROM c)
+WHERE rank <= 5
+"""

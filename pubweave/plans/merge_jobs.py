@@ -327,3 +327,12 @@ FROM pub_master m LEFT JOIN a ON m.title IS NOT DISTINCT FROM a.title
   AND m.dimensions_citations IS NOT DISTINCT FROM a.dimensions_citations
   AND m.attention_score IS NOT DISTINCT FROM a.attention_score
 """
+
+STANDARDIZE_AUTHOR_NAMES_SQL = f"""
+WITH w AS (SELECT master_ord, name, regexp_extract_all(name, '[^{WS[1:-1]}]+') AS words
+           FROM pub_master WHERE name IS NOT NULL),
+s AS (SELECT master_ord, name,
+        CASE WHEN len(words) > 2 THEN words[1] || ' ' || words[len(words)] ELSE name END AS short FROM w),
+k AS (SELECT *, {_trim_sql("regexp_replace(lower(short), '[^\\p{L}\\p{Nd}_]', ' ', 'g')")} AS key FROM s)
+SELECT master_ord, name, first_value(short) OVER (PARTITION BY key ORDER BY master_ord) AS standardized_name FROM k
+"""
