@@ -73,7 +73,7 @@ def latest_ok(results: DataFrame, task: str) -> DataFrame:
     by higher log_id; rows logged twice count once and errors never undo a success."""
     ok = results.where((F.col("task") == task) & (F.col("status") == "ok"))
     return ok.groupBy("master_ord").agg(
-        F.max(F.struct("logged_at", "log_id", "answer"))["answer"].alias("answer"))
+        F.max(F.struct("logged_at", "log_id", "answer"))["answer"].alias("answer"), F.lit(True).alias("found"))
 
 
 def call_rows(rows: DataFrame, fn: Callable, inputs: list[str], task: str, model: str,
@@ -141,9 +141,9 @@ def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log
     pending = F.lit(False) if start is None else (F.col("master_ord") >= F.lit(start)) & (blank | error)
     flagged = master.withColumn("__pending", pending)
     history = stored.unionByName(read_log(spark, log_dir))
-    done = latest_ok(history, "keywords").withColumnRenamed("answer", "__stored")
+    done = latest_ok(history, "keywords").withColumnRenamed("answer", "__stored").withColumnRenamed("found", "__has")
     with_done = flagged.join(done, "master_ord", "left")
-    to_call = with_done.where(F.col("__pending") & F.col("__stored").isNull())
+    to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
     if fn is not None:
         fresh = append_results(spark, call_rows(to_call, fn, ["title", "abstract"], "keywords", model,
                                                 attempts, backoff), log_dir)
@@ -155,7 +155,7 @@ def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log
     answer = F.when(F.col("__n.status") == "ok", utrim(F.col("__n.answer"))).otherwise(F.lit(ERROR_MARK))
     keywords = (
         F.when(~F.col("__pending"), F.col("keywords"))
-        .when(F.col("__stored").isNotNull(), F.col("__stored"))
+        .when(F.col("__has"), F.col("__stored"))
         .when(F.col("__n").isNotNull(), answer)
         .otherwise(F.col("keywords"))
     )
@@ -172,9 +172,9 @@ def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_
     flag = F.col("clean_data_flag")
     pending = flag.isNull() | (flag.cast("double") == 0)
     history = stored.unionByName(read_log(spark, log_dir))
-    done = latest_ok(history, "clean_title").withColumnRenamed("answer", "__stored")
+    done = latest_ok(history, "clean_title").withColumnRenamed("answer", "__stored").withColumnRenamed("found", "__has")
     with_done = master.withColumn("__pending", pending).join(done, "master_ord", "left")
-    to_call = with_done.where(F.col("__pending") & F.col("__stored").isNull())
+    to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
     if fn is not None:
         fresh = append_results(spark, call_rows(to_call, fn, ["title"], "clean_title", model, attempts, backoff),
                                log_dir)
@@ -186,13 +186,13 @@ def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_
     ok_new = F.col("__n.status") == "ok"
     clean = (
         F.when(~F.col("__pending"), F.col("clean_title"))
-        .when(F.col("__stored").isNotNull(), F.col("__stored"))
+        .when(F.col("__has"), F.col("__stored"))
         .when(ok_new, utrim(F.col("__n.answer")))
         .otherwise(F.col("clean_title"))
     )
     new_flag = (
         F.when(~F.col("__pending"), flag)
-        .when(F.col("__stored").isNotNull() | ok_new, F.lit(1))
+        .when(F.col("__has").isNotNull() | ok_new, F.lit(1))
         .when(F.col("__n").isNotNull(), F.lit(0))
         .otherwise(flag)
     )
@@ -203,16 +203,16 @@ def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_
 def apply_stored(master: DataFrame, stored: DataFrame) -> DataFrame:
     """Apply the latest stored successes without any call: keywords where they are
     blank or '!ERROR', clean titles (flag 1) where the flag is null or 0."""
-    kw = latest_ok(stored, "keywords").withColumnRenamed("answer", "__kw")
-    ct = latest_ok(stored, "clean_title").withColumnRenamed("answer", "__ct")
+    kw = latest_ok(stored, "keywords").withColumnRenamed("answer", "__kw").withColumnRenamed("found", "__hk")
+    ct = latest_ok(stored, "clean_title").withColumnRenamed("answer", "__ct").withColumnRenamed("found", "__hc")
     j = master.join(kw, "master_ord", "left").join(ct, "master_ord", "left")
     kw_pending = keywords_blank("keywords") | keywords_error("keywords")
     flag = F.col("clean_data_flag")
     t_pending = flag.isNull() | (flag.cast("double") == 0)
     return j.withColumns({
-        "keywords": F.when(kw_pending & F.col("__kw").isNotNull(), F.col("__kw")).otherwise(F.col("keywords")),
-        "clean_title": F.when(t_pending & F.col("__ct").isNotNull(), F.col("__ct")).otherwise(F.col("clean_title")),
-        "clean_data_flag": F.when(t_pending & F.col("__ct").isNotNull(), F.lit(1)).otherwise(flag).cast("int"),
+        "keywords": F.when(kw_pending & F.col("__hk").isNotNull(), F.col("__kw")).otherwise(F.col("keywords")),
+        "clean_title": F.when(t_pending & F.col("__hc").isNotNull(), F.col("__ct")).otherwise(F.col("clean_title")),
+        "clean_data_flag": F.when(t_pending & F.col("__hc").isNotNull(), F.lit(1)).otherwise(flag).cast("int"),
     }).select(*master.columns)
 
 

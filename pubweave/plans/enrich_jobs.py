@@ -145,7 +145,7 @@ def full_refresh(spark: SparkSession, base_dir: str, keyword_fn: Callable[[str,
 _WS = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]"
 
 RESUME_FROM_ENRICH_LOG_SQL = f"""
-WITH ok AS (SELECT master_ord, task, arg_max(answer, (logged_at, log_id)) AS answer
+WITH ok AS (SELECT master_ord, task, arg_max_null(answer, (logged_at, log_id)) AS answer
             FROM enrich_log WHERE status = 'ok' GROUP BY master_ord, task)
 SELECT m.master_ord,
   CASE WHEN (m.keywords IS NULL OR regexp_replace(m.keywords, '^{_WS}+|{_WS}+$', '', 'g') IN ('', '!ERROR'))

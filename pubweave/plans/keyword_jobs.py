@@ -161,7 +161,7 @@ FROM rows GROUP BY ALL
 """
 
 CATEGORY_VOCAB_SQL = """
-SELECT mesh AS term, arg_max(category, cat_ord) AS category,
+SELECT mesh AS term, arg_max_null(category, cat_ord) AS category,
   (row_number() OVER (ORDER BY min(cat_ord)) - 1)::INT AS term_ord
 FROM mesh_categories GROUP BY mesh
 """
@@ -203,7 +203,7 @@ WITH k AS (SELECT line_no, {_TRIM.replace('{c}', 'line')} AS t FROM mesh_lines),
 n AS (SELECT t, row_number() OVER (ORDER BY line_no) - 1 AS i FROM k WHERE t <> ''),
 p AS (SELECT i // 2 AS pair, max(t) FILTER (WHERE i % 2 = 0) AS term, max(t) FILTER (WHERE i % 2 = 1) AS code
       FROM n GROUP BY i // 2 HAVING count(*) = 2)
-SELECT term, arg_max(code, pair) AS code, (row_number() OVER (ORDER BY min(pair)) - 1)::INT AS term_ord
+SELECT term, arg_max_null(code, pair) AS code, (row_number() OVER (ORDER BY min(pair)) - 1)::INT AS term_ord
 FROM p GROUP BY term
 """
 
