@@ -21,7 +21,7 @@ def test_merge_subtitle(spark):
     assert got == ["T: S", "T", "T", "T", None]
 
 
-def test_clean_names_contract_examples(spark):
+def test_clean_names_examples(spark):
     df = spark.createDataFrame([("Søren  o'neil",), ("J R Smith",), ("ANA RUIZ, MD",), (None,)], "name string")
     got = [r.c for r in with_clean_name(df, "name", "c").collect()]
     assert got == ["Sren O'Neil", "J R. Smith", "Ana Ruiz", None]
