@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import host_rules, mixing, secret_scan
+from pubweave.llm import host_rules, license_scan, mixing, ngram_join, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -30,3 +30,33 @@ def scan_documents_for_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every secret candidate in the documents with its score."""
     found = secret_scan.scan_secrets(read(spark, base_dir, "documents").select("doc_id", "source", "text"))
     return found.select("doc_id", "path", "finding", "before", "score", "is_secret")
+
+
+def scan_documents_for_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def is_held_out(doc_id: str = "doc_id"):
+    """A fixed quarter of the documents whose labels no model may see."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.ToxicityModel:
+    labels = read(spark, base_dir, "labels").select("doc_id", "toxic").where(~is_held_out())
+    return toxicity.fit_toxicity(docs, labels)
+
+
+def score_documents_for_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted outside the held-out quarter."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, base_dir))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 per cent alike."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return ngram_join.near_duplicate_groups(docs, n=4, percent=85)
