@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import host_rules, license_scan, mixing, ngram_join, secret_scan, toxicity
+from pubweave.llm import host_rules, license_scan, mixing, ngram_join, packing, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -60,3 +62,9 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 per cent alike."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return ngram_join.near_duplicate_groups(docs, n=4, percent=85)
+
+
+def pack_all_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, by the tokenizer file in ``$TOKENIZER_DIR``."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
