@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import host_rules, license_scan, mixing, ngram_join, packing, secret_scan, toxicity
+from pubweave.llm import host_rules, lattice_join, license_scan, mixing, ngram_join, packing, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -68,3 +68,8 @@ def pack_all_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, by the tokenizer file in ``$TOKENIZER_DIR``."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def link_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.9 or more."""
+    return lattice_join.link_vectors(read(spark, base_dir, "embeddings").select("vec_id", "embedding"))
