@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import host_rules, lattice_join, license_scan, mixing, ngram_join, packing, secret_scan, toxicity
+from pubweave.llm import host_rules, lattice_join, license_scan, mixing, ngram_join, packing, repeated_passages, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -73,3 +73,8 @@ def pack_all_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of all embeddings at a cosine of 0.9 or more."""
     return lattice_join.link_vectors(read(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur more than once."""
+    return repeated_passages.remove_repeated(read(spark, base_dir, "documents").select("doc_id", "text"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubweave.llm.shared_hashes import PACKED, match_hashes, pack_hashes
 from pubweave.llm.text_bytes import SPACES, Texts, mix, slices, word_hashes
 from pubweave.operators.components import connected_components
 from pubweave.runtime import checkpoint_root, new_output_dir
@@ -71,8 +72,7 @@ def text_keys(docs: DataFrame, text: str, n: int) -> DataFrame:
 def shared_ngrams(docs: DataFrame, text: str, n: int, parts: int) -> DataFrame:
     """Per text, its n-grams that other texts hold too: ``text_key, size, grams`` with document frequencies.
 
-    Hashes travel packed: a row holds those of one slice of texts that belong to one of ``parts`` ranges.
-    Several rows come back for a text, one from each range.
+    Several rows come back for a text, one from each of the ``parts`` ranges of hashes.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,62 +82,9 @@ def shared_ngrams(docs: DataFrame, text: str, n: int, parts: int) -> DataFrame:
                 first = np.zeros(len(texts), bool)
                 first[np.unique(key, return_index=True)[1]] = True  # copies within the slice travel once
                 grams, owner = grams[first[owner]], owner[first[owner]]
-                part = (grams >> np.uint64(32)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = []
-                for p in np.flatnonzero(np.diff(cuts)):
-                    own = order[cuts[p] : cuts[p + 1]]
-                    users, user = np.unique(owner[own], return_inverse=True)
-                    rows.append((int(p), key[users].tobytes(), size[users].astype(np.uint32).tobytes(),
-                                 user.astype(np.uint32 if len(users) > 65536 else np.uint16).tobytes(),
-                                 grams[own].astype(np.uint32).tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
-                        names=["part", "keys", "sizes", "users", "grams"],
-                    )
-
-    def match(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        key, size, gram = [], [], []
-        for k, s, u, g in zip(*[table.column(c).to_pylist() for c in ("keys", "sizes", "users", "grams")]):
-            g = np.frombuffer(g, np.uint32)
-            u = np.frombuffer(u, np.uint16 if len(u) == 2 * len(g) else np.uint32)
-            key.append(np.frombuffer(k, np.uint64)[u])
-            size.append(np.frombuffer(s, np.uint32)[u])
-            gram.append(g)
-        key, size, gram = np.concatenate(key), np.concatenate(size), np.concatenate(gram)
-        ordered = np.sort(gram)
-        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        if len(again):
-            keep = again[np.minimum(np.searchsorted(again, gram), len(again) - 1)] == gram
-            key, size, gram = key[keep], size[keep], gram[keep]
-        else:
-            key, size, gram = key[:0], size[:0], gram[:0]
-        order = np.lexsort((key, gram))
-        key, size, gram = key[order], size[order], gram[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (gram[1:] != gram[:-1])
-        key, size, gram = key[new], size[new], gram[new]
-        _, which, holders = np.unique(gram, return_inverse=True, return_counts=True)
-        holders = holders[which]
-        keep = np.flatnonzero(holders > 1)
-        keep = keep[np.argsort(key[keep], kind="stable")]
-        key, size, gram, holders = key[keep], size[keep], gram[keep], holders[keep]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-        items = pa.StructArray.from_arrays(
-            [pa.array(holders.astype(np.int32)), pa.array(gram.astype(np.int64) + (part << 32))], names=["holders", "gram"]
-        )
-        return pa.table({
-            "text_key": pa.array(key[starts].view(np.int64)), "size": pa.array(size[starts].astype(np.int32)),
-            "grams": pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)).astype(np.int32)), items),
-        })
-
-    packed = docs.select(text).mapInArrow(pack, "part int, keys binary, sizes binary, users binary, grams binary")
-    return packed.groupBy("part").applyInArrow(
-        match, "text_key long, size int, grams array<struct<holders: int, gram: long>>"
-    )
+                yield pack_hashes(grams, owner, key, size, parts)
+
+    return match_hashes(docs.select(text).mapInArrow(pack, PACKED))
 
 
 def required(size: Column, percent: int) -> Column:
@@ -256,3 +203,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", n: int = 5, perce
     return keys.join(found, F.col("text_key") == F.col("key"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their group; repeated rows of one id stay together."""
+    groups = near_duplicate_groups(docs.select("doc_id", F.col(text).alias("text")), "text", n, percent)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

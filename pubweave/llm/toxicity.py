@@ -213,3 +213,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     level = F.lit(model.scale) * F.col("best") - model.log_k - F.log(size)
     logit = model.offset + model.slope * F.greatest(F.lit(-10.0), F.least(F.lit(20.0), level))
     return scored.withColumn("score", 1 / (1 + F.exp(-logit)))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    carried = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    return score_toxicity(carried, model).where(F.col("score") < threshold).select("row.*")
