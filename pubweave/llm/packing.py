@@ -7,8 +7,10 @@ highest for it fill the rest.  What does not fit goes on in the next sequence, s
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ _PIECE_NAMES = [part.split()[0] for part in PIECES.split(", ")]
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join what white space parts.
 
-    Each distinct word is tokenized once and kept, up to ``most`` words.
+    The ids of the first ``most`` different words are kept; further ones are tokenized once per call.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
@@ -40,14 +43,21 @@ class WordTokenizer:
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 16-bit numbers; a null text has none."""
         split = [(text or "").encode().split() for text in texts]  # bytes split at ASCII white space only
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
+        known = self.known
+        new = list(set().union(*split).difference(known))
+        if len(known) + len(new) > self.most:
+            known = dict(known)
+        for start in range(0, len(new), 1000):
+            some = new[start : start + 1000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u2").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+                known[word] = np.array(found.ids, "<u2").tobytes()
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, which later tasks use again."""
+    return WordTokenizer(path)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, text: str, end_id: int) -> DataFrame:
@@ -58,7 +68,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, text: str, end_id: int) -> Da
     end = np.array([end_id], "<u2").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         rank = mix(np.arange(VOCABULARY, dtype=np.uint64)).astype(">u4")
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
