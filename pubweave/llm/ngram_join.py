@@ -72,7 +72,7 @@ def text_keys(docs: DataFrame, text: str, n: int) -> DataFrame:
 def shared_ngrams(docs: DataFrame, text: str, n: int, parts: int) -> DataFrame:
     """Per text, its n-grams that other texts hold too: ``text_key, size, grams`` with document frequencies.
 
-    Several rows come back for a text, one from each of the ``parts`` ranges of hashes.
+    They are matched in ``parts`` ranges of hashes.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,7 @@ def shared_ngrams(docs: DataFrame, text: str, n: int, parts: int) -> DataFrame:
                 grams, owner = grams[first[owner]], owner[first[owner]]
                 yield pack_hashes(grams, owner, key, size, parts)
 
-    return match_hashes(docs.select(text).mapInArrow(pack, PACKED))
+    return match_hashes(docs.select(text).mapInArrow(pack, PACKED), parts)
 
 
 def required(size: Column, percent: int) -> Column:
@@ -134,7 +134,8 @@ def link_texts(sets: DataFrame, percent: int) -> DataFrame:
     entries_dir, hubs_dir = new_output_dir(spark, "prefixes"), new_output_dir(spark, "hubs")
     chosen = choose_prefix(sets, percent)
     chosen.select(
-        "text_key", "size", "matches", F.size("grams").alias("shared"), F.explode("prefix.gram").alias("gram")
+        "text_key", "size", "matches", F.size("grams").alias("shared"), F.col("prefix.gram").alias("prefix"),
+        F.explode("prefix.gram").alias("gram"),
     ).write.parquet(entries_dir)
     entries = spark.read.parquet(entries_dir)
     entries.groupBy("gram").agg(
@@ -157,15 +158,17 @@ def link_texts(sets: DataFrame, percent: int) -> DataFrame:
     one, two = (mixed.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in mixed.columns if c != "gram"]) for x in "ab")
     minor = one.where("component_a != main_a")  # of two texts in different groups, one at least is outside the main group
     total = F.col("size_a") + F.col("size_b")
-    enough = F.least("shared_a", "shared_b") * (100 + percent) >= total * percent
     once = (F.col("component_b") == F.col("main_b")) | (F.col("text_key_a") < F.col("text_key_b"))
-    across = minor.join(two, "gram").where((F.col("component_a") != F.col("component_b")) & once & enough).where(
-        (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    common = F.array_intersect("prefix_a", "prefix_b")  # in the common order, so a pair meets once, at its first
+    met = F.size(common) >= F.least("matches_a", "matches_b")
+    # nothing before the first common n-gram is shared, which bounds the overlap
+    left = F.least(*[F.col(f"shared_{x}") - F.array_position(f"prefix_{x}", F.col("gram")) + 1 for x in "ab"])
+    across = minor.join(two, "gram").where(
+        (F.col("component_a") != F.col("component_b")) & once & alike & (left * (100 + percent) >= total * percent)
+        & (common[0] == F.col("gram")) & met
     )
-    least, most = F.least("text_key_a", "text_key_b"), F.greatest("text_key_a", "text_key_b")
-    candidates = across.groupBy(least.alias("a"), most.alias("b")).agg(
-        F.count(F.lit(1)).alias("hits"), F.min(F.least("matches_a", "matches_b")).alias("asked")
-    ).where("hits >= asked").select("a", "b")
+    candidates = across.select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
     more = linked(candidates.checkpoint(), sets, percent).checkpoint()
     if more.isEmpty():
         return groups
@@ -187,9 +190,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", n: int = 5, perce
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys_dir, sets_dir, found_dir = (new_output_dir(spark, x) for x in ("text-keys", "shared-ngrams", "groups"))
     text_keys(docs, text, n).write.parquet(keys_dir)
-    shared_ngrams(docs, text, n, parts).groupBy("text_key", "size").agg(
-        F.sort_array(F.flatten(F.collect_list("grams"))).alias("grams")
-    ).where(F.size("grams") >= required(F.col("size"), percent)).write.parquet(sets_dir)
+    shared_ngrams(docs, text, n, parts).where(F.size("grams") >= required(F.col("size"), percent)).write.parquet(sets_dir)
     groups = link_texts(spark.read.parquet(sets_dir), percent)
 
     keys = spark.read.parquet(keys_dir)

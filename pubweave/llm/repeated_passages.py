@@ -126,8 +126,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = 200) -> D
     alone = spark.read.parquet(alone_dir)
     copies = alone.groupBy("key").agg(F.min("doc_id").alias("one"), F.count(F.lit(1)).alias("copies"))
 
-    shared = match_hashes(pack_samples(docs, text, length, parts)).groupBy("text_key").agg(
-        F.flatten(F.collect_list("grams.gram")).alias("shared")
+    shared = match_hashes(pack_samples(docs, text, length, parts), parts).select(
+        "text_key", F.col("grams.gram").alias("shared")
     ).join(copies, F.col("text_key") == F.col("key")).select("text_key", "one", "shared").checkpoint()
     own = docs.select(F.col("doc_id"), text_key(text).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     own.join(shared, (own["key"] == shared["text_key"]) & own["doc_id"].eqNullSafe(shared["one"])).select(
@@ -154,8 +154,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = 200) -> D
                     yield pack_hashes(np.concatenate(held), np.concatenate(owners), keys, np.zeros(len(keys)), parts, np.uint64)
                     held, owners, total = [], [], 0
 
-    lone = match_hashes(likely.mapInArrow(pack_suffixes, PACKED), alone=True, kind=np.uint64).groupBy("text_key").agg(
-        F.flatten(F.collect_list("grams.gram")).alias("lone")
+    lone = match_hashes(likely.mapInArrow(pack_suffixes, PACKED), parts, alone=True, kind=np.uint64).select(
+        "text_key", F.col("grams.gram").alias("lone")
     )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,44 +33,73 @@ def pack_hashes(hashes: np.ndarray, owner: np.ndarray, keys: np.ndarray, sizes:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["part", "keys", "sizes", "users", "hashes"])
 
 
-def match_hashes(packed: DataFrame, alone: bool = False, kind=np.uint32) -> DataFrame:
-    """``text_key, size, grams``: per text and range, the hashes that other texts hold too, with the number of holders.
+def unpack(table: pa.Table, names: list[str], kinds: list) -> list[np.ndarray]:
+    """Key and size of the holder of every packed value, then the values of the columns ``names``."""
+    columns = [[] for _ in range(2 + len(names))]
+    for k, s, u, *values in zip(*[table.column(c).to_pylist() for c in ("keys", "sizes", "users", *names)]):
+        values = [np.frombuffer(v, kind) for v, kind in zip(values, kinds)]
+        u = np.frombuffer(u, np.uint16 if len(u) == 2 * len(values[0]) else np.uint32)
+        for column, part in zip(columns, [np.frombuffer(k, np.uint64)[u], np.frombuffer(s, np.uint32)[u], *values]):
+            column.append(part)
+    return [np.concatenate(c) for c in columns]
 
-    With ``alone``, those that no other text holds.  Texts with equal keys are one text.
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in sorted columns."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+
+
+def match_hashes(packed: DataFrame, parts: int, alone: bool = False, kind=np.uint32) -> DataFrame:
+    """``text_key, size, grams``: one row per text with the hashes that other texts hold too, the rarest first.
+
+    ``grams`` has each hash with its number of holders.  With ``alone``, it has those that no other text
+    holds.  Texts without any get no row, and texts with equal keys are one text.
     """
 
     def match(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        key, size, gram = [], [], []
-        for k, s, u, g in zip(*[table.column(c).to_pylist() for c in ("keys", "sizes", "users", "hashes")]):
-            g = np.frombuffer(g, kind)
-            u = np.frombuffer(u, np.uint16 if len(u) == 2 * len(g) else np.uint32)
-            key.append(np.frombuffer(k, np.uint64)[u])
-            size.append(np.frombuffer(s, np.uint32)[u])
-            gram.append(g)
-        key, size, gram = np.concatenate(key), np.concatenate(size), np.concatenate(gram)
+        key, size, gram = unpack(table, ["hashes"], [kind])
         if not alone:  # most hashes occur once; leave them out before the full sort
             ordered = np.sort(gram)
-            again = np.append(ordered[1:][ordered[1:] == ordered[:-1]], ordered[:0])
-            keep = np.isin(gram, again) if len(again) else np.zeros(len(gram), bool)
+            keep = np.isin(gram, ordered[1:][ordered[1:] == ordered[:-1]])
             key, size, gram = key[keep], size[keep], gram[keep]
         order = np.lexsort((key, gram))
         key, size, gram = key[order], size[order], gram[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (gram[1:] != gram[:-1])
+        new = run_starts(key, gram)
         key, size, gram = key[new], size[new], gram[new]
-        starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
-        counts = np.diff(np.append(starts, len(gram)))
+        counts = np.diff(np.append(run_starts(gram), len(gram)))
         holders = np.repeat(counts, counts)
         keep = np.flatnonzero((holders == 1) == alone)
-        keep = keep[np.argsort(key[keep], kind="stable")]
-        key, size, gram, holders = key[keep], size[keep], gram[keep], holders[keep]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-        full = gram.astype(np.int64) + (part << 32) if kind is np.uint32 else gram.view(np.int64)
-        items = pa.StructArray.from_arrays([pa.array(holders.astype(np.int32)), pa.array(full)], names=["holders", "gram"])
+        back = key[keep] % np.uint64(parts)
+        keep, back = keep[np.argsort(back, kind="stable")], np.sort(back)
+        rows = []
+        for own in np.split(keep, run_starts(back)[1:]) if len(keep) else []:
+            users, first, user = np.unique(key[own], return_index=True, return_inverse=True)
+            rows.append((int(users[0] % np.uint64(parts)), part, users.tobytes(), size[own][first].tobytes(),
+                         user.astype(np.uint16 if len(users) <= 65536 else np.uint32).tobytes(),
+                         gram[own].tobytes(), holders[own].astype(np.uint32).tobytes()))
+        columns = list(zip(*rows)) if rows else [[]] * 7
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+        names = ["back", "part", "keys", "sizes", "users", "hashes", "holders"]
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, kinds)})
+
+    def gather(table: pa.Table) -> pa.Table:
+        key, size, gram, holders = unpack(table, ["hashes", "holders"], [kind, np.uint32])
+        if kind is np.uint32:
+            lengths = [len(h) // 4 for h in table.column("hashes").to_pylist()]
+            gram = gram.astype(np.int64) + (np.repeat(table.column("part").to_numpy().astype(np.int64), lengths) << 32)
+        else:
+            gram = gram.view(np.int64)
+        order = np.lexsort((gram, holders, key))
+        key, size, gram, holders = key[order], size[order], gram[order], holders[order]
+        starts = run_starts(key)
+        items = pa.StructArray.from_arrays([pa.array(holders.astype(np.int32)), pa.array(gram)], names=["holders", "gram"])
         return pa.table({
             "text_key": pa.array(key[starts].view(np.int64)), "size": pa.array(size[starts].astype(np.int32)),
             "grams": pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)).astype(np.int32)), items),
         })
 
-    return packed.groupBy("part").applyInArrow(match, "text_key long, size int, grams array<struct<holders: int, gram: long>>")
+    matched = packed.groupBy("part").applyInArrow(match, "back int, " + PACKED + ", holders binary")
+    return matched.groupBy("back").applyInArrow(gather, "text_key long, size int, grams array<struct<holders: int, gram: long>>")
