@@ -134,8 +134,7 @@ def link_texts(sets: DataFrame, percent: int) -> DataFrame:
     entries_dir, hubs_dir = new_output_dir(spark, "prefixes"), new_output_dir(spark, "hubs")
     chosen = choose_prefix(sets, percent)
     chosen.select(
-        "text_key", "size", "matches", F.size("grams").alias("shared"), F.col("prefix.gram").alias("prefix"),
-        F.explode("prefix.gram").alias("gram"),
+        "text_key", "size", "matches", F.size("grams").alias("shared"), F.explode("prefix.gram").alias("gram"),
     ).write.parquet(entries_dir)
     entries = spark.read.parquet(entries_dir)
     entries.groupBy("gram").agg(
@@ -154,7 +153,8 @@ def link_texts(sets: DataFrame, percent: int) -> DataFrame:
     sizes.groupBy("gram").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")).where(
         "groups > 1"
     ).select("gram", "main").write.parquet(mixed_dir)
-    mixed = placed.join(spark.read.parquet(mixed_dir), "gram").checkpoint()
+    prefixes = chosen.select("text_key", F.col("prefix.gram").alias("prefix"))
+    mixed = placed.join(spark.read.parquet(mixed_dir), "gram").join(prefixes, "text_key").checkpoint()
     one, two = (mixed.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in mixed.columns if c != "gram"]) for x in "ab")
     minor = one.where("component_a != main_a")  # of two texts in different groups, one at least is outside the main group
     total = F.col("size_a") + F.col("size_b")
