@@ -121,11 +121,11 @@ def redecode_mojibake(c) -> Column:
     """Undo UTF-8 text that was decoded as Windows-1252 or Mac Roman.
 
     The text is re-encoded with the wrong code page; if those bytes are valid
-    UTF-8 and decode to something different, that is the repaired text.  ASCII
-    text takes the JVM branch and returns at once in the Python helper.
+    UTF-8 and decode to something different, that is the repaired text.  The
+    Python helper gets null for ASCII text.
     """
     c = col_(c)
-    return F.when(c.rlike("[^\\x00-\\x7F]"), _redecode(c)).otherwise(c)
+    return F.coalesce(_redecode(F.when(c.rlike("[^\\x00-\\x7F]"), c)), c)
 
 
 def repair_title(c) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from pubweave.functions.text import utrim
 from pubweave.operators.cleaning import ERROR_MARK, keywords_blank, keywords_error
+from pubweave.runtime import new_output_dir
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def read_log(spark: SparkSession, path: str | None) -> DataFrame:
     """The results stored under ``path`` (an empty table when nothing is stored yet)."""
     if path:
         try:
-            return spark.read.parquet(path).select(*LOG_SCHEMA.names)
+            return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_SCHEMA.names)
         except AnalysisException as exc:
             # A log folder that no run has written yet holds no results.
             if "PATH_NOT_FOUND" not in str(exc):
@@ -114,22 +115,35 @@ def call_rows(rows: DataFrame, fn: Callable, inputs: list[str], task: str, model
     return rows.select("master_ord", *inputs).mapInPandas(run, _CALL_SCHEMA)
 
 
-def append_results(spark: SparkSession, calls: DataFrame, log_dir: str) -> DataFrame:
-    """Append new results to the log folder and return exactly the rows written,
-    read back (so later steps never trigger a second call)."""
-    batch = F.lit(int(time.time_ns() // 1000))
-    # The stored answer is the trimmed text that is applied, so a reused result equals a fresh one.
-    calls = calls.withColumn("answer", utrim("answer"))
-    stamped = calls.withColumn(
-        "log_id", F.abs(F.xxhash64(batch, "master_ord", "task", "attempt", "logged_at"))
-    ).withColumn("__batch", batch)
-    stamped.select(*LOG_SCHEMA.names, "__batch").write.mode("append").partitionBy("__batch").parquet(log_dir)
-    written = spark.read.parquet(log_dir).where(F.col("__batch") == batch)
-    return written.select(*LOG_SCHEMA.names)
+def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFrame], DataFrame], log_dir: str,
+                   block_rows: int) -> DataFrame:
+    """Call a model for ``rows`` and return the results, as stored in the log folder.
+
+    Rows are called in blocks of about ``block_rows``, and each block's results are stored before the
+    next one starts.  A stopped run therefore loses one block at most, and no call is made twice.
+    """
+    todo = new_output_dir(spark, "pending-calls")
+    rows.write.parquet(todo)
+    pending = spark.read.parquet(todo)
+    blocks = -(-pending.count() // block_rows)
+    stamps = []
+    for block in range(blocks):
+        stamps.append(time.time_ns() // 1000)
+        batch = F.lit(stamps[-1])
+        # The stored answer is the trimmed text that is applied, so a reused result equals a fresh one.
+        calls = call(pending.where(F.pmod(F.xxhash64("master_ord"), F.lit(blocks)) == block)).withColumn("answer", utrim("answer"))
+        stamped = calls.withColumn(
+            "log_id", F.abs(F.xxhash64(batch, "master_ord", "task", "attempt", "logged_at"))
+        ).withColumn("__batch", batch)
+        stamped.select(*LOG_SCHEMA.names, "__batch").write.mode("append").partitionBy("__batch").parquet(log_dir)
+    if not stamps:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("__batch", T.LongType())])
+    return spark.read.schema(schema).parquet(log_dir).where(F.col("__batch") >= stamps[0]).select(*LOG_SCHEMA.names)
 
 
 def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log_dir: str,
-                  model: str = "model", attempts: int = 2, backoff: float = 0.0) -> DataFrame:
+                  model: str = "model", attempts: int = 2, backoff: float = 0.0, block_rows: int = 2000) -> DataFrame:
     """Keyword enrichment: rows from the first blank row on that are blank or
     '!ERROR' are pending; a stored success is reused; other pending rows are called.
 
@@ -145,8 +159,8 @@ def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log
     with_done = flagged.join(done, "master_ord", "left")
     to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
     if fn is not None:
-        fresh = append_results(spark, call_rows(to_call, fn, ["title", "abstract"], "keywords", model,
-                                                attempts, backoff), log_dir)
+        fresh = append_results(spark, to_call.select("master_ord", "title", "abstract"), lambda rows: call_rows(
+            rows, fn, ["title", "abstract"], "keywords", model, attempts, backoff), log_dir, block_rows)
     else:
         fresh = spark.createDataFrame([], LOG_SCHEMA)
     new = fresh.groupBy("master_ord").agg(
@@ -164,7 +178,7 @@ def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log
 
 
 def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_dir: str,
-                 model: str = "model", attempts: int = 2, backoff: float = 0.0) -> DataFrame:
+                 model: str = "model", attempts: int = 2, backoff: float = 0.0, block_rows: int = 2000) -> DataFrame:
     """Title cleaning: rows with a null or 0 flag are pending; a stored success is
     reused; other pending rows are called.  Success writes ``clean_title`` and flag 1;
     failure sets flag 0 and keeps ``clean_title``.  ``title`` never changes."""
@@ -176,8 +190,8 @@ def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_
     with_done = master.withColumn("__pending", pending).join(done, "master_ord", "left")
     to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
     if fn is not None:
-        fresh = append_results(spark, call_rows(to_call, fn, ["title"], "clean_title", model, attempts, backoff),
-                               log_dir)
+        fresh = append_results(spark, to_call.select("master_ord", "title"), lambda rows: call_rows(
+            rows, fn, ["title"], "clean_title", model, attempts, backoff), log_dir, block_rows)
     else:
         fresh = spark.createDataFrame([], LOG_SCHEMA)
     new = fresh.groupBy("master_ord").agg(
@@ -217,7 +231,7 @@ def apply_stored(master: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def enrich_rounds(master: DataFrame, fn: Callable, log_dir: str, max_rounds: int = 3,
-                  model: str = "model") -> DataFrame:
+                  model: str = "model", block_rows: int = 2000) -> DataFrame:
     """Repeat keyword calls over still-failing rows, one call per pending row per
     round, until nothing is pending or ``max_rounds`` is reached.
 
@@ -235,8 +249,8 @@ def enrich_rounds(master: DataFrame, fn: Callable, log_dir: str, max_rounds: int
         cur = base.join(state, "master_ord", "left")
         todo = cur.where(F.col("__pending0") & ~F.coalesce("__ok", F.lit(False))
                          & (F.coalesce("__rounds", F.lit(0)) == round_no - 1))
-        calls = call_rows(todo, fn, ["title", "abstract"], "keywords", model, attempts=1, round_no=round_no)
-        written = append_results(spark, calls, log_dir)
+        written = append_results(spark, todo.select("master_ord", "title", "abstract"), lambda rows, n=round_no: call_rows(
+            rows, fn, ["title", "abstract"], "keywords", model, attempts=1, round_no=n), log_dir, block_rows)
         n = written.count()
         log.info("enrichment round %d: %d calls", round_no, n)
         if n == 0:

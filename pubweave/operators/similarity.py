@@ -82,10 +82,10 @@ def best_matches(probes: DataFrame, probe: str, candidates: DataFrame, candidate
     n_cands = c.count()
     p_blocks = max(1, -(-n_probes // probe_block))
     c_chunks = max(1, -(-n_cands // cand_chunk))
-    p = p.withColumn("__pb", F.pmod(F.xxhash64("probe"), F.lit(p_blocks)))
-    c = c.withColumn("__cc", F.pmod(F.xxhash64("candidate"), F.lit(c_chunks)))
-    chunk_ids = F.sequence(F.lit(0), F.lit(c_chunks - 1))
-    block_ids = F.sequence(F.lit(0), F.lit(p_blocks - 1))
+    p = p.withColumn("__pb", F.pmod(F.xxhash64("probe"), F.lit(p_blocks)).cast("int"))
+    c = c.withColumn("__cc", F.pmod(F.xxhash64("candidate"), F.lit(c_chunks)).cast("int"))
+    chunk_ids = F.sequence(F.lit(0), F.lit(c_chunks - 1)).cast("array<int>")
+    block_ids = F.sequence(F.lit(0), F.lit(p_blocks - 1)).cast("array<int>")
     p_rep = p.withColumn("__cc", F.explode(chunk_ids))
     c_rep = c.withColumn("__pb", F.explode(block_ids))
     per_chunk = p_rep.groupBy("__pb", "__cc").cogroup(c_rep.groupBy("__pb", "__cc")).applyInPandas(

@@ -107,7 +107,7 @@ def orcid_publications(spark: SparkSession, base_dir: str, with_order: bool = Fa
     )).alias("__a")).select("orcid_id", F.col("__a.roster_ord").alias("roster_ord"), F.col("__a.author").alias("author"))
     works = payloads.orcid_works(_responses(spark, base_dir))
     joined = works.join(authors, works["orcid"] == authors["orcid_id"]).withColumn(
-        "__id", F.monotonically_increasing_id())
+        "__id", F.concat_ws(":", "resp_id", "group_pos", "summary_pos"))
     tagged = voc.tag_by_vocabulary(joined, "__id", "title", _vocab_terms(spark, base_dir), out="keywords")
     cols = ["title", "author", "journal_title", "year", "keywords"]
     if with_order:

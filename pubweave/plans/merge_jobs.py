@@ -176,7 +176,7 @@ def repair_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_master_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    master = _t(spark, base_dir, "pub_master").where(F.col("name").isNotNull()).select("master_ord", "name")
+    master = _t(spark, base_dir, "pub_master").select("master_ord", "name")
     return with_clean_name(master, "name", "clean_name")
 
 
@@ -184,9 +184,9 @@ def mojibake_report(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for source in ("pub_master", "element_exports", "pubmed_export"):
         parts.append(_t(spark, base_dir, source).select(F.lit(source).alias("source"), "title"))
-    titles = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("title").isNotNull())
+    titles = parts[0].unionByName(parts[1]).unionByName(parts[2])
     agg = titles.groupBy("source").agg(
-        F.count(F.lit(1)).alias("titles"), F.count_if(has_mojibake("title")).alias("suspect")
+        F.count("title").alias("titles"), F.count_if(has_mojibake("title")).alias("suspect")
     )
     return agg.withColumn(
         "share", F.when(F.col("titles") > 0, F.col("suspect") / F.col("titles"))
@@ -197,7 +197,7 @@ def standardize_author_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names equal up to middle names, case and punctuation share the short form of
     their first row.  The per-key choice is a partial aggregate joined back, so a
     prolific author's key is never gathered whole."""
-    master = _t(spark, base_dir, "pub_master").where(F.col("name").isNotNull()).select("master_ord", "name")
+    master = _t(spark, base_dir, "pub_master").select("master_ord", "name")
     keyed = master.withColumn("__short", first_last("name")).withColumn("__key", match_key("__short"))
     firsts = keyed.groupBy("__key").agg(F.min(F.struct("master_ord", "__short"))["__short"].alias("standardized_name"))
     return keyed.join(firsts, "__key").select("master_ord", "name", "standardized_name")
@@ -298,10 +298,10 @@ WITH t AS (
   SELECT 'pub_master' AS source, title FROM pub_master UNION ALL
   SELECT 'element_exports', title FROM element_exports UNION ALL
   SELECT 'pubmed_export', title FROM pubmed_export)
-SELECT source, count(*) AS titles,
+SELECT source, count(title) AS titles,
   count(*) FILTER (WHERE regexp_matches(title, 'Œ|‚Ä|â€|Ã|Î|Ï')) AS suspect,
-  CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE regexp_matches(title, 'Œ|‚Ä|â€|Ã|Î|Ï')))::DOUBLE / count(*) END AS share
-FROM t WHERE title IS NOT NULL GROUP BY source
+  CASE WHEN count(title) > 0 THEN (count(*) FILTER (WHERE regexp_matches(title, 'Œ|‚Ä|â€|Ã|Î|Ï')))::DOUBLE / count(title) END AS share
+FROM t GROUP BY source
 """
 
 VALIDATE_EXPORTS_SQL = f"""

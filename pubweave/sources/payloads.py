@@ -209,7 +209,7 @@ def author_papers(responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- listing pages
 
-H2_PATTERN = r"""(?is)<h2\b[^>]*?\bclass\s*=\s*(["'])node__title node-title\1[^>]*>(.*?)</h2\s*>"""
+H2_PATTERN = r"""(?s)<(?i:h2)\b[^>]*?\s(?i:class)\s*=\s*(["'])node__title node-title\1[^>]*>(.*?)</(?i:h2)\s*>"""
 TAG_PATTERN = r"(?s)<[^>]*>"
 
 
@@ -233,7 +233,7 @@ def element_text(inner) -> Column:
     nodes = F.filter(
         F.transform(F.split(inner, TAG_PATTERN, -1), lambda t: utrim(t)), lambda t: t != F.lit("")
     )
-    return F.when(inner.contains("&"), _decode_text(inner)).otherwise(F.array_join(nodes, ""))
+    return F.coalesce(_decode_text(F.when(inner.contains("&"), inner)), F.array_join(nodes, ""))
 
 
 def listing_names(responses: DataFrame) -> DataFrame:

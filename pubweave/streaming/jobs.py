@@ -215,7 +215,7 @@ def start_daily_fetch_counts(responses: DataFrame, state_dir: str, checkpoint_di
     spark = responses.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.to_date(F.window("fetched_at", "1 day").start))
+        dated = batch.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")))
         first = _new_keys(spark, f"{state_dir}/responses", dated.dropDuplicates(["resp_id"]),
                           ["resp_id", "day", "source", "status", "request_key"], batch_id)
         once = first.dropDuplicates(["resp_id"])
