@@ -50,7 +50,8 @@ def cells_of(units: np.ndarray, tables: int, probes: int, scale: float, seed: in
     for t in range(tables):
         random = np.random.default_rng([seed, t, width])
         axes = np.linalg.qr(random.normal(size=(max(width, 8), 8)))[0][:width]
-        points = units @ axes * np.sqrt(width) * scale + random.random(8)
+        points = units @ axes * np.sqrt(max(width, 8) / 8) * scale  # keeps mean distances, times scale
+        points += random.random(8)
         home = nearest_points(points)
         reach = 2 * (points - home) @ near.T - (near**2).sum(1)
         best = np.argsort(-reach, axis=1, kind="stable")[:, :probes]
@@ -168,15 +169,15 @@ def compare_in_cells(placed: DataFrame, tables: int, threshold: float, block: in
 
 
 def link_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, tables: int = 4, probes: int = 3, scale: float = 1.6, block: int = 600, seed: int = 3
+    embeddings: DataFrame, threshold: float = 0.9, tables: int = 4, probes: int = 3, scale: float = 1.8, block: int = 600, seed: int = 3
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings`` (``vec_id, embedding``).
 
     ``n_links`` counts the other vectors found with a cosine of ``threshold`` or more, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the rows that have that id.  Copies are compared once and counted each.
     Vectors that are null, zero or empty, or hold null or non-finite components, link with nothing; nor do vectors of
-    different lengths.  With the default tables a pair at a cosine of 0.9 meets with a probability of about 0.98,
-    closer ones nearly always.
+    different lengths.  With the default tables a pair at a cosine of 0.9 meets with a probability of about 0.94,
+    one at 0.95 nearly always.
     """
     spark = embeddings.sparkSession
     checkpoint_root(spark)
