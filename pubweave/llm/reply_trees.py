@@ -69,10 +69,11 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         above = state.select(
             F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("plus")
         )
-        state = state.join(above, "up", "left").select(
-            "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("plus", F.lit(0.0))).alias("score"),
+        moved = climbing.join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("score") + F.col("plus")).alias("score"),
         ).checkpoint()
+        state = state.where("up is null").unionByName(moved)  # messages that reached the top join no more
 
     ended = state.where("up is null")
     leaves = ended.join(edges.select(F.col("to").alias("node")), "node", "left_anti").join(
@@ -82,11 +83,10 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     path = leaves.withColumn("path_rank", F.row_number().over(by_score)).where(F.col("path_rank") <= per_tree).select(
         F.col("message").alias("leaf"), "path_rank", "node"
     )
+    path = path.checkpoint()
     for jump in reversed(jumps):  # every sum of different powers of two is one ancestor
-        up = jump.select(F.col("node").alias("node"), "up")
-        path = path.join(up, "node", "left").withColumn(
-            "node", F.explode(F.array_compact(F.array("node", "up")))
-        ).drop("up")
+        higher = path.join(jump, "node").select("leaf", "path_rank", F.col("up").alias("node")).checkpoint()
+        path = path.unionByName(higher)
     depths = state.select("node", "depth")
     return path.join(depths, "node").join(rows.select("node", "tree", "role", "text"), "node").select(
         "tree", "leaf", "path_rank", "depth", "role", "text"
