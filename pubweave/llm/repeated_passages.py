@@ -101,12 +101,14 @@ def pack_samples(docs: DataFrame, text: str, length: int, parts: int) -> DataFra
     return docs.select(text_key(text), text).mapInArrow(pack, PACKED)
 
 
-def possible_starts(hasher: StretchHasher, size: int, shared: np.ndarray, length: int, parts: int) -> np.ndarray:
-    """Starts of passages that hold a sample which occurs in another text too."""
+def possible_starts(hasher: StretchHasher, size: int, shared: np.ndarray, length: int) -> np.ndarray:
+    """Starts of passages that hold a sample which occurs in another text too.
+
+    ``shared`` names samples by the low half of their hashes, so a few starts more may be returned.
+    """
     width = length - PERIOD + 1
     places = sampled_places(size, width)
-    hashes = hasher(places, places + width)
-    names = (((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64) << 32) + (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    names = hasher(places, places + width).astype(np.uint32).view(np.int32)
     again = places[np.isin(names, shared)]
     starts = np.arange(max(size - length + 1, 0))
     return starts[np.searchsorted(again, starts) < np.searchsorted(again, starts + PERIOD)]
@@ -126,8 +128,9 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = 200) -> D
     alone = spark.read.parquet(alone_dir)
     copies = alone.groupBy("key").agg(F.min("doc_id").alias("one"), F.count(F.lit(1)).alias("copies"))
 
+    low_half = F.transform("grams.gram", lambda g: F.shiftright(F.shiftleft(g, 32), 32).cast("int"))
     shared = match_hashes(pack_samples(docs, text, length, parts), parts).select(
-        "text_key", F.col("grams.gram").alias("shared")
+        "text_key", low_half.alias("shared")
     ).join(copies, F.col("text_key") == F.col("key")).select("text_key", "one", "shared").checkpoint()
     own = docs.select(F.col("doc_id"), text_key(text).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     own.join(shared, (own["key"] == shared["text_key"]) & own["doc_id"].eqNullSafe(shared["one"])).select(
@@ -140,7 +143,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = 200) -> D
             data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
             hasher = StretchHasher(data)
             known = batch.column(2)[i].values.to_numpy()
-            yield i, data, hasher, possible_starts(hasher, len(data), known, length, parts)
+            yield i, data, hasher, possible_starts(hasher, len(data), known, length)
 
     def pack_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
