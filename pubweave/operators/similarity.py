@@ -2,22 +2,22 @@
 
 score(a, b) = round(100 * 2 * LCS(p(a), p(b)) / (|p(a)| + |p(b)|)), where p lower-
 cases, turns every character that is not a letter, digit or underscore into a
-space and trims.  There is no index that bounds this score, so every probe is
-compared with every candidate, but never as rows: probes are hashed into
-blocks and candidates cut into chunks, each (probe block, candidate chunk)
-group is scored inside one Arrow task with a bit-parallel LCS, and only the best
-candidate per probe and chunk leaves the task.  Both block and chunk sizes are
-bounded, so no group grows with the data.
+space and trims.  Names that are equal after p are matched by an equi-join.  For the
+others, probes are hashed into blocks and candidates into chunks, and each (block, chunk) group is
+handled in one Arrow task.  A common subsequence is never longer than the characters that both names have, counted
+with repeats; candidates are scored in the order of that bound until it falls below the best score.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubweave.functions.names import match_key
+from pubweave.runtime import checkpoint_root
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -42,6 +42,15 @@ def ratio(a: str, b: str) -> int:
     return round(100 * 2 * lcs_length(a, b) / total)
 
 
+def letter_counts(keys: list[str], kinds: int = 64) -> np.ndarray:
+    """How often each kind of character occurs in each key; rare characters may share a kind."""
+    counts = np.zeros((len(keys), kinds), np.int32)
+    for i, key in enumerate(keys):
+        for ch in key:
+            counts[i, ord(ch) % kinds] += 1
+    return counts
+
+
 _BEST = T.StructType([
     T.StructField("probe", T.StringType()),
     T.StructField("score", T.IntegerType()),
@@ -57,12 +66,17 @@ def _best_in_group(probes: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
     c_keys = list(cands["cand_key"])
     c_rank = list(cands["cand_rank"])
     c_name = list(cands["candidate"])
+    counts, lengths = letter_counts(c_keys), np.array([len(k) for k in c_keys])
     rows = []
     for probe, pkey in zip(probes["probe"], probes["probe_key"]):
+        shared = np.minimum(counts, letter_counts([pkey])).sum(axis=1)
+        bound = np.rint(100 * 2 * shared / np.maximum(lengths + len(pkey), 1))
         best, best_i = -1, -1
-        for i, ck in enumerate(c_keys):
-            s = ratio(pkey, ck)
-            if s > best:
+        for i in np.argsort(-bound, kind="stable").tolist():
+            if bound[i] < best:
+                break
+            s = ratio(pkey, c_keys[i])
+            if s > best or (s == best and i < best_i):
                 best, best_i = s, i
         rows.append((probe, best, c_rank[best_i], c_name[best_i]))
     return pd.DataFrame(rows, columns=[f.name for f in _BEST.fields])
@@ -78,6 +92,12 @@ def best_matches(probes: DataFrame, probe: str, candidates: DataFrame, candidate
     p = probes.select(F.col(probe).alias("probe")).distinct().withColumn("probe_key", match_key("probe"))
     c = candidates.select(F.col(candidate).alias("candidate"), F.col(rank).cast("long").alias("cand_rank")) \
         .withColumn("cand_key", match_key("candidate"))
+    # Below 100 characters only an equal name can reach the full score; longer ones may round up to it.
+    checkpoint_root(probes.sparkSession)
+    equal = c.groupBy(F.col("cand_key").alias("probe_key")).agg(F.min(F.struct("cand_rank", "candidate")).alias("same"))
+    p = p.join(equal.where(F.length("probe_key").between(1, 98)), "probe_key", "left").checkpoint()
+    found = p.where("same is not null").select("probe", F.col("same.candidate").alias("candidate"), F.lit(100).alias("score"))
+    p = p.where("same is null").drop("same")
     n_probes = p.count()
     n_cands = c.count()
     p_blocks = max(1, -(-n_probes // probe_block))
@@ -92,5 +112,5 @@ def best_matches(probes: DataFrame, probe: str, candidates: DataFrame, candidate
         _best_in_group, _BEST)
     best = per_chunk.groupBy("probe").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "cand_rank", "candidate", "score")).alias("__b"))
-    return best.select(
-        "probe", F.col("__b.candidate").alias("candidate"), F.col("__b.score").cast("int").alias("score"))
+    return found.unionByName(best.select(
+        "probe", F.col("__b.candidate").alias("candidate"), F.col("__b.score").cast("int").alias("score")))

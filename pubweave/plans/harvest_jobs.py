@@ -14,6 +14,7 @@ from pubweave.operators import cleaning
 from pubweave.operators import vocabulary as voc
 from pubweave.operators.ordering import first_per_key
 from pubweave.plans.merge_jobs import write_table
+from pubweave.runtime import checkpoint_root
 from pubweave.sources import payloads
 from pubweave.sources.tables import read_table
 
@@ -249,6 +250,7 @@ def consolidate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     standardized name shared by names equal up to middle names, case and
     punctuation (the short form of the first such row).
     """
+    checkpoint_root(spark)
     merged = outer_merge(spark, base_dir, with_order=True)
     # PubMed rows first, then Scopus, then author-paper rows, each in its own order.
     order = F.struct(
@@ -257,9 +259,9 @@ def consolidate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = with_clean_name(filled.withColumn("title", repair_title("title")), "name", "name")
     firsts = first_per_key(cleaned, ["title", "name"], "__ord")
     identified = cleaning.filter_identified(firsts)
-    keyed = identified.withColumn("__short", first_last("name")).withColumn("__key", match_key("__short"))
+    keyed = identified.withColumn("__short", first_last("name")).withColumn("__key", match_key("__short")).checkpoint()
     std = keyed.groupBy("__key").agg(
-        F.min(F.struct("__ord", "__short"))["__short"].alias("standardized_name"))
+        F.min(F.struct("__ord", "__short"))["__short"].alias("standardized_name")).checkpoint()
     return keyed.join(std, "__key").select(*OUTER_COLUMNS, "standardized_name")
 
 

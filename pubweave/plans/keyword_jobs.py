@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pubweave.functions.text import year_of
 from pubweave.operators import keywords as kw
+from pubweave.operators import merge
 from pubweave.operators import vocabulary as voc
-from pubweave.plans.merge_jobs import merge_master, write_table
+from pubweave.plans.merge_jobs import write_table
 from pubweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -71,6 +72,21 @@ def author_top_keywords(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     return ranked.select("name", F.col("rank").cast("int"), "keyword", "publications")
 
 
+def author_top_keywords_by_year(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Each author's ``k`` most frequent keywords per publication year, to show how interests move.
+
+    Frequency is the number of distinct titles; ties go to the smaller keyword.  Rows without a known year form
+    a year of their own (null).
+    """
+    master = _master(spark, base_dir, "name", "title", "keywords", "publication_date").where(
+        F.col("name").isNotNull() & F.col("title").isNotNull()).withColumn("year", year_of("publication_date"))
+    counts = kw.keyword_rows(master, keep=("name", "title", "year")).groupBy("name", "year", "keyword").agg(
+        F.count_distinct("title").alias("publications"))
+    w = Window.partitionBy("name", "year").orderBy(F.desc("publications"), F.asc("keyword"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("name", "year", F.col("rank").cast("int"), "keyword", "publications")
+
+
 def approx_distinct_authors_per_keyword(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Exact row counts and an HLL estimate of distinct authors per keyword."""
     rows = kw.keyword_rows(_master(spark, base_dir, "name", "title", "keywords"), keep=("name",))
@@ -123,7 +139,8 @@ def keyword_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword publication, author and row counts over the master as the next
     merge would leave it (new export rows appended, deduplicated)."""
-    merged, _ = merge_master(spark, base_dir)
+    merged, _ = merge.merge_rows(*[
+        read_table(spark, base_dir, name) for name in ("pub_master", "element_exports", "scrape_rows", "altmetric_rows")])
     return keyword_counts(kw.keyword_rows(merged, keep=("name", "title")))
 
 
@@ -215,3 +232,14 @@ SELECT name, rank::INT AS rank, keyword, publications FROM (
   SELECT *, row_number() OVER (PARTITION BY name ORDER BY publications DESC, keyword) AS rank FROM c)
 WHERE rank <= 5
 """
+
+AUTHOR_TOP_KEYWORDS_BY_YEAR_SQL = f"""
+WITH {_KEYWORD_ROWS},
+y AS (SELECT *, CASE WHEN regexp_full_match(substr(publication_date, 1, 4), '[0-9]{{4}}')
+                THEN substr(publication_date, 1, 4)::INT END AS year FROM rows),
+c AS (SELECT name, year, keyword, count(DISTINCT title) AS publications FROM y
+      WHERE name IS NOT NULL AND title IS NOT NULL GROUP BY name, year, keyword)
+SELECT name, year, rank::INT AS rank, keyword, publications FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, year ORDER BY publications DESC, keyword) AS rank FROM c)
+WHERE rank <= 5
+"""

@@ -16,7 +16,7 @@ from pubweave.functions.names import first_last, match_key, with_clean_name
 from pubweave.functions.text import has_mojibake, repair_title
 from pubweave.operators import cleaning, merge
 from pubweave.operators.ordering import dense_index, first_per_key
-from pubweave.runtime import new_output_dir
+from pubweave.runtime import checkpoint_root, new_output_dir
 from pubweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -195,11 +195,12 @@ def mojibake_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_author_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names equal up to middle names, case and punctuation share the short form of
-    their first row.  The per-key choice is a partial aggregate joined back, so a
-    prolific author's key is never gathered whole."""
+    their first row.  The choice per key is stored before it is joined back, so that
+    adaptive execution can split the rows of a prolific author over many tasks."""
+    checkpoint_root(spark)
     master = _t(spark, base_dir, "pub_master").select("master_ord", "name")
     keyed = master.withColumn("__short", first_last("name")).withColumn("__key", match_key("__short"))
-    firsts = keyed.groupBy("__key").agg(F.min(F.struct("master_ord", "__short"))["__short"].alias("standardized_name"))
+    firsts = keyed.groupBy("__key").agg(F.min(F.struct("master_ord", "__short"))["__short"].alias("standardized_name")).checkpoint()
     return keyed.join(firsts, "__key").select("master_ord", "name", "standardized_name")
 
 

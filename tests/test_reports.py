@@ -6,7 +6,7 @@ import os
 import pandas as pd
 import pytest
 
-from pubweave.plans import harvest_jobs, keyword_jobs, reports
+from pubweave.plans import harvest_jobs, keyword_jobs, merge_jobs, reports
 from reference_impl import cell_keywords
 
 
@@ -28,6 +28,27 @@ def test_coauthor_pairs(spark, sf001, master_pdf):
             expected[(a, b)] = (cnt + 1, o if lo is None else min(lo, o))
     got = {(r.name_a, r.name_b): (r.shared_titles, r.first_ord) for r in reports.coauthor_pairs(spark, sf001).collect()}
     assert got == expected
+    blocks = reports.coauthor_pairs(spark, sf001, block=2).collect()  # titles cut into many blocks give the same pairs
+    assert {(r.name_a, r.name_b): (r.shared_titles, r.first_ord) for r in blocks} == expected and len(blocks) == len(expected)
+
+
+def test_author_citation_profile(spark, sf001, master_pdf):
+    clean = {r.name: r.clean_name for r in merge_jobs.clean_master_names(spark, sf001).select("name", "clean_name").distinct().collect()}
+    cited, works = {}, {}
+    for r in master_pdf.itertuples():
+        if r.hide_row == 1 or r.title is None:
+            continue
+        work = (r.title, r.doi)
+        cited[work] = max(cited.get(work, 0), int(r.dimensions_citations or 0))
+        words = (clean[r.name] or "").split()
+        if words:
+            works.setdefault(words[0] if len(words) == 1 else f"{words[0]} {words[-1]}", set()).add(work)
+    expected = {}
+    for author, own in works.items():
+        counts = sorted((cited[w] for w in own), reverse=True)
+        expected[author] = (len(own), sum(counts), sum(c >= i for i, c in enumerate(counts, 1)))
+    got = {r.author: (r.works, r.citations, r.h_index) for r in reports.author_citation_profile(spark, sf001).collect()}
+    assert got == expected
 
 
 def test_identity_clusters_union_find(spark, sf001, master_pdf):

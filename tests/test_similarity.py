@@ -29,3 +29,14 @@ def test_best_matches_ties_go_to_earlier_candidate(spark):
     assert got["Ana Ruiz"] == ("ana ruiz", 100)
     assert got["Bo Li"][0] == "Bob Li"
     assert got["zzz"] == ("ana ruiz", 18)
+
+
+def test_best_matches_like_comparing_all(spark):
+    rnd = random.Random(5)
+    names = ["".join(rnd.choice("abcd ") for _ in range(rnd.choice([3, 8, 9, 120]))).strip() for _ in range(60)] + ["...", "x" * 150]
+    probes, cands = sorted(set(names[:40] + ["...", "x" * 149 + "y"])), list(dict.fromkeys(names[20:]))
+    keys = {n: "" if n == "..." else n for n in {*probes, *cands}}
+    expected = {p: max((ratio(keys[p], keys[c]), -i) for i, c in enumerate(cands)) for p in probes}
+    got = best_matches(spark.createDataFrame([(p,) for p in probes], "name string"), "name",
+                       spark.createDataFrame([(c, i) for i, c in enumerate(cands)], "c string, r long"), "c", "r", 7, 9)
+    assert {r.probe: (r.score, -cands.index(r.candidate)) for r in got.collect()} == expected
