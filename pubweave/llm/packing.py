@@ -29,10 +29,10 @@ _PIECE_NAMES = [part.split()[0] for part in PIECES.split(", ")]
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join what white space parts.
 
-    The ids of the first ``most`` different words are kept; further ones are tokenized once per call.
+    The ids of the first ``most`` different words are kept, in about 200 bytes each; further ones are tokenized once per call.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -48,11 +48,17 @@ class WordTokenizer:
         if len(known) + len(new) > self.most:
             known = dict(known)
         for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u2").tobytes()
+            known.update(zip(new[start : start + 1000], self.ids_by_word([word.decode() for word in new[start : start + 1000]])))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def ids_by_word(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one call for all of them: a token belongs to the word in which it begins."""
+        found = self.tokenizer.encode_batch([" ".join(words)], add_special_tokens=False)[0]
+        first = np.cumsum([0, *[len(word) + 1 for word in words]])
+        cuts = (2 * np.searchsorted([begin for begin, _ in found.offsets], first)).tolist()
+        ids = np.array(found.ids, "<u2").tobytes()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
