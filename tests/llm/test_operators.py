@@ -202,6 +202,17 @@ def test_repeated_passages_like_brute_force(docs, rows):
         assert r.n_spans == int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_words_tokenized_together_give_the_ids_of_whole_texts(most):
+    parts = ["a", "B", "\u00e9", "e\u0301", "\u0301", "\u0130", "'s", "1", " ", "\u00a0", "\u2003", "\u200d", "\U0001f600", "\u4e2d",
+             "\u1100", "\u1161", "\x00", "\x1c", "\x85", ".", "<|endoftext|>", "\n", "\u0958"]
+    rng = np.random.default_rng(2)
+    texts = [None, "", *["".join(rng.choice(parts, n % 14)) for n in range(3000)]]
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most)
+    whole = tokenizer.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert tokenizer.ids(texts) == [np.array(w.ids, "<u2").tobytes() for w in whole]
+
+
 def test_packing_holds_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
