@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.llm.columns import let, words
@@ -28,26 +28,34 @@ FEATURES = [
 FINDING = ["doc_id", "path", "finding", "before"]
 
 
+def strings_in_word(word: Column, near: Column) -> Column:
+    """Every match of ``CANDIDATE`` with a digit in a word, as ``finding``, line feed, ``before``."""
+    pieces = F.split(F.regexp_replace(word, f"({CANDIDATE})", " $1 "), " ")  # matches have odd places; words hold no spaces
+    return let(pieces, lambda p: F.array_compact(F.transform(p, lambda piece, k: F.when(
+        (k % 2 == 1) & piece.rlike("[0-9]"),
+        F.concat(piece, F.lit("\n"), F.when(k == 1, F.concat_ws(" ", near, p[0])).otherwise(F.concat(F.get(p, k - 2), F.get(p, k - 1)))),
+    ))))
+
+
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate string of 16 or more characters with a digit, once per document and context.
 
-    Returns ``doc_id, path, finding, before``, where ``before`` holds the two words before it and what
-    stands before it in its own word.  Whole texts are read; null texts have no candidates.
+    Returns ``doc_id, path, finding, before``.  For the first string in a word, ``before`` holds the two words
+    before it and what stands before it in its own word; for later ones, the string before it and what lies
+    between, so that it stays short in long words.  Whole texts are read; null texts have no candidates.
     """
-    found = let(words(F.col(text)), lambda all_words: F.array_compact(F.transform(
+    found = let(words(F.col(text)), lambda all_words: F.flatten(F.array_compact(F.transform(
         all_words,
-        lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE), F.struct(
-            w.alias("word"), F.concat_ws(" ", F.get(all_words, i - 2), F.get(all_words, i - 1)).alias("near")
-        )),
-    )))
+        lambda w, i: F.when(
+            (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE),
+            strings_in_word(w, F.concat_ws(" ", F.get(all_words, i - 2), F.get(all_words, i - 1))),
+        ),
+    ))))
     rows = docs.select(
         F.col(id_column).alias("doc_id"), F.col(path).alias("path"), F.explode(F.array_distinct(found)).alias("c")
     )
-    finding = F.regexp_extract("c.word", CANDIDATE, 0)
-    return rows.select(
-        "doc_id", "path", finding.alias("finding"),
-        F.concat_ws(" ", F.col("c.near"), F.substring(F.col("c.word"), F.lit(1), F.instr(F.col("c.word"), finding) - 1)).alias("before"),
-    ).where(F.col("finding").rlike("[0-9]"))
+    finding = F.substring_index("c", "\n", 1)
+    return rows.select("doc_id", "path", finding.alias("finding"), F.substr("c", F.length(finding) + 2).alias("before"))
 
 
 def common_words(docs: DataFrame, text: str = "text", min_count: int = 20) -> DataFrame:

@@ -168,6 +168,22 @@ def test_secrets_are_found_and_masked(spark):
     assert len(masked) == 121 and masked[0] == 'some words then token = "[secret]" and more' and masked[100] == data[60][1]
 
 
+def test_every_string_of_a_word_is_a_candidate(spark):
+    a, b = "3f9a0c7e51d2b8462f0e", "Zk81Qm27Xv5Rt09Lw3Ya"  # made-up credentials
+    texts = [
+        f"export AWS_SECRET_ACCESS_KEY={a}", f"see https://host.example.com/some/path?api_key={a}&page=2",
+        f'{{"client_identifier":"{a}","password":"{b}"}}',
+    ]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.find_candidates(docs)
+    assert {(r.doc_id, r.finding, r.before) for r in found.collect()} == {
+        (0, a, "AWS_SECRET_ACCESS_KEY="), (1, a, "host.example.com/some/path?api_key="),
+        (2, a, 'client_identifier":"'), (2, b, a + '","password":"'),
+    }
+    described = secret_scan.describe(found, spark.createDataFrame([], "word string"))
+    assert {(r.doc_id, r.finding) for r in described.where("named_before = 1 and assigned = 1").collect()} == {(0, a), (1, a), (2, b)}
+
+
 def test_near_duplicates_like_brute_force(docs, rows):
     found = {r.doc_id: r for r in ngram_join.near_duplicate_groups(docs, n=4, percent=85).collect()}
     sets = {}
