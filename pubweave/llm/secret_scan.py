@@ -1,6 +1,6 @@
 """Secret scanning with a random forest that removes false findings.
 
-Long strings with digits are candidates.  Each is described by its length, the kinds of character
+Long strings with digits are candidates, and so is every value assigned to a name for secrets.  Each is described by its length, the kinds of character
 changes inside it, how much of it dictionary words cover, the path it was found under and the words
 before it.  A random forest trained on labelled findings decides which candidates are secrets.
 """
@@ -17,8 +17,24 @@ from pubweave.llm.columns import let, words
 from pubweave.runtime import new_output_dir
 
 CANDIDATE = r"[A-Za-z0-9][A-Za-z0-9_+/.@-]{14,}[A-Za-z0-9]=*"
-#: Words that name a secret when they stand before one.
-NAMES = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth)"
+#: Words that name a secret when they stand before one; authors, secretaries and tokenizers do not.
+NAMES = r"(?i)(token(?!i)|secret(?!ar)|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i)))"
+#: A name for secrets with an equals sign or colon after it, where a type or quotation marks may stand between.
+ASSIGNED_NAME = (
+    rf"(?<![\w.-])(?=[\w.-]*?{NAMES})[\w.-]++(?: key[\w.-]*+)?[\"'`\\\])]*+[ \t]*+"
+    r"(?::[ \t]*+[\w.]++[ \t]++(?==[ \t]*+[\"'`]))?+[=:]++>?+"
+)
+OPENING = ASSIGNED_NAME + r"[ \t]*+(?:\\*+[\"'`])?+"
+#: Where a value without quotation marks ends: at closing marks, or where the next parameter or field begins.
+BARE_END = r"[\"'`\\,;.)\]}>]++(?:[ \t-\r:]|$)|[\"'`][,;)\]}]|[,;&][\w.-]++[\"']?[=:]"
+#: A value of any length and characters on the line of its name; a further assigned name inside it begins a new one.
+ASSIGNMENT = OPENING + "(?:" + "|".join([
+    rf"(?<=\\\")(?:(?!{ASSIGNED_NAME})[^\"\\\r\n])++",
+    *[rf"(?<=(?<!\\){q})(?:(?!{ASSIGNED_NAME})(?:[^{q}\\\r\n]|\\[^\r\n]))++" for q in "\"'`"],
+    rf"(?<![\"'`])(?:(?!{ASSIGNED_NAME}|{BARE_END})[^ \t-\r])++",
+]) + ")"
+#: Secrets that are masked wherever they stand; others, such as a single word, only after their name.
+DISTINCTIVE = r"(?s)^(?:(?=.*[0-9])(?=.*[A-Za-z]).{6}|.{16})"
 #: Parts of paths that hold examples, tests or checksums more often than live secrets.
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock|checksum)"
 FEATURES = [
@@ -37,10 +53,22 @@ def strings_in_word(word: Column, near: Column) -> Column:
     ))))
 
 
+def assigned_values(text: Column) -> Column:
+    """Every value assigned to a name for secrets, as ``finding``, line feed, ``before``, but for matches of ``CANDIDATE``."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(0)), lambda a: let(
+        F.regexp_extract(a, "^" + OPENING, 0),
+        lambda name: let(F.substr(a, F.length(name) + 1), lambda value: F.when(
+            ~(value.rlike(f"^{CANDIDATE}$") & value.rlike("[0-9]")), F.concat(value, F.lit("\n"), name)
+        )),
+    ))
+    return F.array_compact(F.coalesce(found, F.array().cast("array<string>")))
+
+
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Every candidate string of 16 or more characters with a digit, once per document and context.
+    """Every string of 16 or more characters with a digit and every value assigned to a name for secrets.
 
-    Returns ``doc_id, path, finding, before``.  For the first string in a word, ``before`` holds the two words
+    Returns ``doc_id, path, finding, before``, once per document and context.  For assigned values, ``before``
+    is the text from the name to the value.  For the first long string in a word, ``before`` holds the two words
     before it and what stands before it in its own word; for later ones, the string before it and what lies
     between, so that it stays short in long words.  Whole texts are read; null texts have no candidates.
     """
@@ -52,7 +80,7 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         ),
     ))))
     rows = docs.select(
-        F.col(id_column).alias("doc_id"), F.col(path).alias("path"), F.explode(F.array_distinct(found)).alias("c")
+        F.col(id_column).alias("doc_id"), F.col(path).alias("path"), F.explode(F.array_distinct(F.concat(found, assigned_values(F.col(text))))).alias("c")
     )
     finding = F.substring_index("c", "\n", 1)
     return rows.select("doc_id", "path", finding.alias("finding"), F.substr("c", F.length(finding) + 2).alias("before"))
@@ -97,12 +125,17 @@ def describe(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
 def label_clear_cases(described: DataFrame) -> DataFrame:
     """Labels for findings that need no model, for use where nobody has labelled any.
 
-    1: a mixed string of letters and digits that is assigned to a name for secrets.  0: numbers, mail
-    addresses, file names and strings mostly made of dictionary words.  Others get no row.
+    1: a mixed string of letters and digits, or 8 or more characters without any dictionary word, that is
+    assigned to a name for secrets.  0: numbers, mail
+    addresses, file names and strings mostly made of dictionary words, unless such a name is given a word
+    with digits, as in many passwords.  Others get no row.
     """
     mixed = (F.col("digit_share") > 0.1) & (F.col("digit_share") < 0.95) & (F.col("marks") <= 2)
-    plain = (F.col("digit_share") >= 0.95) | F.col("finding").contains("@") | (F.col("dictionary_share") > 0.5)
-    label = F.when((F.col("named_before") == 1) & (F.col("assigned") == 1) & mixed & ~plain, 1.0).when(plain, 0.0)
+    given = (F.col("named_before") == 1) & (F.col("assigned") == 1)
+    worded = (F.col("dictionary_share") > 0.5) & ~(given & mixed & (F.col("marks") == 0))
+    plain = (F.col("digit_share") >= 0.95) | F.col("finding").contains("@") | worded
+    wordless = (F.col("dictionary_share") == 0) & F.col("finding").rlike("^[!-~]{8,}$") & (F.col("marks") <= 2)
+    label = F.when(given & (mixed | wordless) & ~plain, 1.0).when(plain, 0.0)
     return described.withColumn("label", label).where("label is not null")
 
 
@@ -152,10 +185,14 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str =
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every finding that is a secret replaced by ``mask``; all rows and columns stay."""
+    """``docs`` with every finding that is a secret replaced by ``mask``; all rows and columns stay.
+
+    Short secrets without both letters and digits are replaced only after the name they are assigned to.
+    """
+    name = F.when(F.col("finding").rlike(DISTINCTIVE), "").otherwise(F.coalesce("before", F.lit("")))
     secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("__id")).agg(
-        F.collect_set("finding").alias("__set")
-    ).withColumn("__set", F.reverse(F.sort_array(F.transform("__set", lambda s: F.struct(F.length(s), s.alias("s"))))))
-    masked = F.aggregate("__set", F.col(text), lambda t, s: F.replace(t, s["s"], F.lit(mask)))
+        F.collect_set(F.struct(F.concat(name, "finding").alias("s"), name.alias("name"))).alias("__set")
+    ).withColumn("__set", F.reverse(F.sort_array(F.transform("__set", lambda s: F.struct(F.length(s["s"]), s["s"].alias("s"), s["name"].alias("name"))))))
+    masked = F.aggregate("__set", F.col(text), lambda t, s: F.replace(t, s["s"], F.concat(s["name"], F.lit(mask))))
     joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
     return joined.withColumn(text, F.when(F.col("__set").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)

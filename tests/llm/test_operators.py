@@ -184,6 +184,34 @@ def test_every_string_of_a_word_is_a_candidate(spark):
     assert {(r.doc_id, r.finding) for r in described.where("named_before = 1 and assigned = 1").collect()} == {(0, a), (1, a), (2, b)}
 
 
+def test_values_assigned_to_names_for_secrets(spark):
+    values = {  # made-up credentials
+        'x password="hunter2" y': ["hunter2"], "DB_PASSWORD=ab!c&d-1 next": ["ab!c&d-1"], "pwd: qwzxkvjp.": ["qwzxkvjp"],
+        "https://a.example/?password=k7!x&user=bob": ["k7!x"], '{"api_key": "zz9", "token":"q w\\"e","n":1}': ["zz9", 'q w\\"e'],
+        '"{\\"secret\\":\\"v8\\"}"': ["v8"], 'auth_url="https://a.example/?token=t5"': ["https://a.example/?", "t5"],
+        'password: str = "p4 s"': ["p4 s"], "Author: Smith, secretary: Jones": [], "PASSWORD=\nHOST=local": [], "api key = 'k1'": ["k1"],
+        "password=" + "!a" * 50_000: ["!a" * 50_000], "token" * 50_000: [], "token:" * 50_000: [],
+    }
+    docs = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string").withColumn("source", F.lit("src"))
+    found = defaultdict(list)
+    for r in secret_scan.find_candidates(docs).collect():
+        found[r.doc_id].append(r.finding)
+    assert [found[i] for i in range(len(values))] == list(values.values())
+
+
+def test_short_and_letter_only_passwords_are_masked(spark):
+    rng = np.random.default_rng(6)
+    word = lambda letters, n: "".join(rng.choice(list(letters), n))  # made-up credentials
+    plain = ["required", "optional", "none", "expired", "string", "changed", "forgotten", "unknown", "missing", "see", "unset", "hidden"]
+    texts = [f'token = "{word("0123456789abcdef", 40)}"' for _ in range(60)] + [f"password: {w} or call 49171234567890{i}" for w in plain for i in range(20)]
+    texts += ['password="hunter2" and again hunter2', *[f"DB_PASSWORD={word('bcdfghjkmpqvwxz!&', 12)}Q ok" for _ in range(9)], "hunter of the hunter " * 10]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("src"))
+    masked = [r.text for r in secret_scan.mask_secrets(docs, secret_scan.scan_secrets(docs)).orderBy("doc_id").collect()]
+    assert masked == ['token = "[secret]"'] * 60 + texts[60:300] + [
+        'password="[secret]" and again [secret]', *["DB_PASSWORD=[secret] ok"] * 9, texts[-1],
+    ]
+
+
 def test_near_duplicates_like_brute_force(docs, rows):
     found = {r.doc_id: r for r in ngram_join.near_duplicate_groups(docs, n=4, percent=85).collect()}
     sets = {}
