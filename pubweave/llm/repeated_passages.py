@@ -1,9 +1,8 @@
 """Removing long passages that occur more than once in a corpus, byte for byte.
 
-The suffixes of all texts are sorted blockwise: each task sorts one bucket of suffixes, so memory is bounded by
-the bucket.  Suffixes count as equal when their first ``length`` bytes are.  To avoid sorting the suffix at every
-byte, a sample at the places of a difference cover is matched first.  Two equal passages always hold a pair of sampled places
-at the same distance, whatever their positions, so only suffixes near a sample that recurs can have an equal.
+Passages of ``length`` bytes are matched by 64-bit hashes: each task matches one range of hashes, so memory is
+bounded by the range.  No suffixes are put in order.  To avoid hashing the passage at every byte, a sample at the places of a difference cover is matched first.  Two equal passages always hold a pair of sampled places
+at the same distance, whatever their positions, so only passages near a sample that recurs can have an equal.
 """
 
 from __future__ import annotations
