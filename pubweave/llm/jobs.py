@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import host_rules, lattice_join, license_scan, mixing, ngram_join, packing, repeated_passages, secret_scan, toxicity
+from pubweave.llm import automaton_search, host_rules, lattice_join, license_scan, mixing, ngram_join, packing, repeated_passages, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -78,3 +78,8 @@ def link_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that occur more than once."""
     return repeated_passages.remove_repeated(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return automaton_search.search_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
