@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubweave.llm import automaton_search, host_rules, lattice_join, license_scan, mixing, ngram_join, packing, repeated_passages, secret_scan, toxicity
+from pubweave.llm import automaton_search, host_rules, lattice_join, license_scan, mixing, ngram_join, packing, posting_lists, repeated_passages, secret_scan, toxicity
 from pubweave.sources.tables import table_path
 
 
@@ -83,3 +83,8 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return automaton_search.search_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def find_nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return posting_lists.nearest_vectors(read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
