@@ -88,15 +88,20 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
 
 @dataclass
 class Words:
-    """Words of a slice of texts: hash of each, its text's number, and each text's first word."""
+    """Words of a slice of texts: hash of each, its text's number, each text's first word, and the words' places."""
 
     hashes: np.ndarray
     text: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
 
-def word_hashes(texts: Texts, is_word: np.ndarray) -> Words:
-    """Lower-case A-Z and hash every maximal run of bytes marked in ``is_word``, a table of 256."""
+def word_hashes(texts: Texts, is_word: np.ndarray, part_before: np.ndarray | None = None) -> Words:
+    """Lower-case A-Z and hash every maximal run of bytes marked in ``is_word``, a table of 256.
+
+    With ``part_before``, another such table, runs are also parted between a letter a-z and a byte marked there.
+    """
     data = LOWER[texts.data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = is_word[data]
@@ -107,10 +112,14 @@ def word_hashes(texts: Texts, is_word: np.ndarray) -> Words:
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
+    if part_before is not None:
+        parted = part_before[data[1:]] & (data[:-1] >= 97) & (data[:-1] <= 122)
+        begins[1:] |= parted
+        ends[:-1] |= parted
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     bounds = np.searchsorted(starts, texts.bounds)
     counts = np.diff(bounds)
-    return Words(StretchHasher(data)(starts, stops), np.repeat(np.arange(len(texts)), counts), bounds)
+    return Words(StretchHasher(data)(starts, stops), np.repeat(np.arange(len(texts)), counts), bounds, starts, stops)
 
 
 def hash_words(text: str) -> np.ndarray:

@@ -7,12 +7,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pubweave.llm import (
     host_rules, lattice_join, license_scan, mixing, ngram_join, packing, repeated_passages, reply_trees, secret_scan, toxicity,
 )
+from pubweave.llm.text_bytes import slices
 from pubweave.llm.toxicity import passages
 
 DOCS = "doc_id long, text string, source string, kept string, score int"  # the last two clash with result names
@@ -254,7 +256,18 @@ def test_words_tokenized_together_give_the_ids_of_whole_texts(most):
     texts = [None, "", *["".join(rng.choice(parts, n % 14)) for n in range(3000)]]
     tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most)
     whole = tokenizer.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-    assert tokenizer.ids(texts) == [np.array(w.ids, "<u2").tobytes() for w in whole]
+    for _ in range(2):  # the second time all words may be known
+        for some in slices(pa.array(texts), 2000):
+            ids, bounds = tokenizer.ids(some)
+            assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [w.ids for w in whole[some.first:some.first + len(some)]]
+
+
+def test_neighbours_fill_a_sequence_until_none_is_left():
+    ids = [np.array(x, "<u2").tobytes() for x in ([10, 11], [50], [10, 11], [11], [51], *[[10]] * 100, [50])]
+    index = packing.Index(ids, np.ones(packing.VOCABULARY), np.arange(packing.VOCABULARY) > 1, 1.0)
+    order = list(packing.reading_order(index, [len(x) // 2 for x in ids], 2048, 2048))
+    assert sorted(order) == list(range(len(ids)))
+    assert order[:2] == [0, 2] and order[-3:] == [1, 105, 4]  # more neighbours than one answer of the index holds
 
 
 def test_packing_holds_every_token_once(docs, rows):
