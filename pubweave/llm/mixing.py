@@ -136,9 +136,7 @@ def row_key(docs: DataFrame, source: str = "source", text: str = "text") -> Colu
 
 
 def take_mixed(docs: DataFrame, plan: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as its ``passes`` say."""
+    """The rows of ``docs`` that the mix takes, each as often as its ``passes`` say, with all their columns."""
     passes = plan.where("passes > 0").groupBy("row_key").agg(F.max("passes").alias("passes"))
-    keyed = docs.withColumn("row_key", row_key(docs, source, text))
-    return keyed.join(passes, "row_key").withColumn(
-        "__pass", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int")))
-    ).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), row_key(docs, source, text).alias("row_key"))
+    return keyed.join(passes, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int")))).select("row.*")

@@ -48,11 +48,12 @@ def bounded(significance: float) -> float:
 
 
 def passages(places: list[int], weights: list[float], cost: float) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments as (first word, last word, score), in one pass.
+    """All maximal scoring segments as (first word, last word, score), in linear time.
 
-    ``places`` are the word numbers with a weight; each word between them costs ``cost``.
+    ``places`` are the word numbers with a weight; each word between them costs ``cost``.  Each segment kept remembers the
+    last one before it that began at a lower total, so a search never visits a segment twice.
     """
-    kept: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, the one remembered
     total, previous = 0.0, -1
     for place, weight in zip(places, weights):
         total -= cost * (place - previous - 1)
@@ -60,17 +61,17 @@ def passages(places: list[int], weights: list[float], cost: float) -> list[tuple
         before, total = total, total + weight
         if weight <= 0:
             continue
-        first, last, left, right = place, place, before, total
+        first, left, j = place, before, len(kept) - 1
         while True:
-            j = len(kept) - 1
             while j >= 0 and kept[j][2] >= left:
-                j -= 1
-            if j < 0 or kept[j][3] >= right:
-                kept.append((first, last, left, right))
+                j = kept[j][4]
+            if j < 0 or kept[j][3] >= total:
+                kept.append((first, place, left, total, j))
                 break
-            first, left = kept[j][0], kept[j][2]
+            first, _, left, _, lower = kept[j]
             del kept[j:]
-    return [(first, last, right - left) for first, last, left, right in kept]
+            j = lower
+    return [(first, last, right - left) for first, last, left, right, _ in kept]
 
 
 def count_words(labelled: DataFrame, text: str) -> DataFrame:
@@ -97,9 +98,9 @@ def count_words(labelled: DataFrame, text: str) -> DataFrame:
 
 
 def weigh_words(
-    counts: DataFrame, n_toxic_docs: int, prior: float, min_z: float, min_share: float, max_words: int
+    counts: DataFrame, n_toxic_docs: int, prior: float, min_z: float, min_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling words: counts at least ``min_z`` standard deviations from chance, ``max_words`` at most.
+    """The most telling words: counts at least ``min_z`` standard deviations from chance.
 
     Telling words for toxicity must also occur in a share of ``min_share`` of the toxic documents, or a passage
     that a few documents share would bring its rare words in.
@@ -112,7 +113,7 @@ def weigh_words(
     share = n_toxic / max(n_toxic + n_clean, 1.0)
     z = (F.col("toxic") - both * share) / F.sqrt(both * (share * (1 - share) + 1e-12))
     scored = counts.where(both >= 5).select("word", "toxic", odds.alias("odds"), z.alias("z"))
-    rows = scored.where(F.abs("z") >= min_z).where((F.col("z") < 0) | (F.col("toxic") >= min_share * n_toxic_docs)).orderBy(F.desc(F.abs("z")), "word").limit(max_words).collect()
+    rows = scored.where(F.abs("z") >= min_z).where((F.col("z") < 0) | (F.col("toxic") >= min_share * n_toxic_docs)).collect()
     rows.sort(key=lambda r: r["word"] & 0xFFFFFFFFFFFFFFFF)
     return (np.array([r["word"] for r in rows], np.int64).view(np.uint64), np.array([r["odds"] for r in rows], float))
 
@@ -122,7 +123,7 @@ def best_passages(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame
 
     A passage is significant when a clean text of the length would hold less than 0.01 such passages.
     """
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "n_words", "best", "passages")]
     schema = docs.select(*others).schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     found = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]))
@@ -159,13 +160,13 @@ def best_passages(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", max_labelled: int = 20_000, prior: float = 0.5,
-    min_z: float = 5.0, min_share: float = 0.01, max_words: int = 5_000, cost: float = 0.05,
+    min_z: float = 5.0, min_share: float = 0.01, cost: float = 0.05,
 ) -> ToxicityModel:
     """Fit the model on at most ``max_labelled`` labelled documents, chosen by hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are left out).  The sample's ids and labels are
-    small enough for every task, so texts are read where they lie and never shuffled.  ``max_words`` bounds
-    the model.  Without labels of both kinds every document scores 0.
+    small enough for every task, so only texts of the sample are shuffled.  The bound on the sample also bounds the words
+    of the model.  Without labels of both kinds every document scores 0.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [tuple(r) for r in known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).collect()]
@@ -177,7 +178,7 @@ def fit_toxicity(
     different = labelled.groupBy(F.xxhash64(text)).agg(F.first(text).alias(text), F.max("toxic").alias("toxic"))
     counts = count_words(different, text)
     n_toxic = sum(toxic for _, toxic in chosen)
-    model = ToxicityModel(*weigh_words(counts, n_toxic, prior, min_z, min_share, max_words), cost)
+    model = ToxicityModel(*weigh_words(counts, n_toxic, prior, min_z, min_share), cost)
     rows = best_passages(labelled, model, text).select("toxic", "n_words", "best").collect()  # numbers of the sample
     if not rows:
         return empty
@@ -206,7 +207,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Each row of ``docs`` without its text, with ``score`` (0 to 1) and its significant ``passages``.
 
-    Scores depend on the text alone.  Null and empty texts get the score of a text without telling words.
+    Scores depend on the text alone.  Null and empty texts get the score of a text without telling words.  Repeated rows
+    stay, and an empty table gives no rows.  Input columns that carry a name of the result are replaced, also ``n_words`` and ``best``.
     """
     scored = best_passages(docs, model, text)
     size = F.greatest(F.col("n_words"), F.lit(1))

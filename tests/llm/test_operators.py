@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -130,6 +131,35 @@ def test_passages_are_maximal_segments():
         assert all(values[a:b + 1].sum() == s > 0 for a, b, s in found)
 
 
+def test_passages_of_a_long_alternating_text():
+    """Totals rise and fall slowly, so that many segments are kept; the parts between them are split the same way again."""
+    def split_at_best(values, start):
+        best, low, low_at = (0.0, 0, 0), 0.0, 0
+        for i, total in enumerate(np.cumsum(values).tolist()):
+            best = max(best, (total - low, -low_at, i + 1))
+            if total < low:
+                low, low_at = total, i + 1
+        score, a, b = best[0], -best[1], best[2]
+        return [*split_at_best(values[:a], start), (start + a, start + b - 1, score), *split_at_best(values[b:], start + b)] if score else []
+
+    rng = np.random.default_rng(8)
+    for _ in range(100):
+        values = rng.normal(-0.1, 1, 40)
+        found, expected = passages(list(range(40)), values.tolist(), 0.0), split_at_best(values, 0)
+        assert [p[:2] for p in found] == [p[:2] for p in expected] and np.allclose([p[2] for p in found], [p[2] for p in expected])
+    started = time.process_time()
+    found = passages(list(range(200_000)), [1.0, -1.0 - 1 / 1024] * 100_000, 0.0)
+    assert len(found) == 100_000 and time.process_time() - started < 5
+
+
+def test_names_of_the_result_in_the_input(docs, spark):
+    clash = docs.where("doc_id > 0").withColumns({c: F.lit("mine") for c in ("passes", "row_key", "best", "n_words", "passages")})
+    taken = mixing.take_mixed(clash, mixing.mix_sources(clash))
+    assert taken.columns == clash.columns and {tuple(r)[-5:] for r in taken.collect()} == {("mine",) * 5}
+    nobody = toxicity.fit_toxicity(clash, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.score_toxicity(clash, nobody).count() == toxicity.drop_toxic(clash, nobody).count() == clash.count()
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(200)]
