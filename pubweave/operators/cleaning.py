@@ -96,7 +96,7 @@ def curation_rules(df: DataFrame, min_year: int = 1950, hide: str = "hide_row",
     )
 
 
-DATE_SHAPE = r"^[0-9]{4}(-(0[1-9]|1[0-2])(-(0[1-9]|[12][0-9]|3[01]))?)?$"
+DATE_SHAPE = r"^[0-9]{4}(-(0[1-9]|1[0-2])(-(0[1-9]|[12][0-9]|3[01]))?)?\z"
 
 
 def export_problems(df: DataFrame, name: str = "name", title: str = "title", date: str = "publication_date"):

@@ -8,16 +8,19 @@ table below the session's checkpoint folder and return it as read back.
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubweave.functions.names import first_last, match_key, with_clean_name
 from pubweave.functions.text import has_mojibake, repair_title
 from pubweave.operators import cleaning, merge
-from pubweave.operators.ordering import dense_index, first_per_key
+from pubweave.operators.ordering import dense_index
 from pubweave.runtime import checkpoint_root, new_output_dir
-from pubweave.sources.tables import read_table
+from pubweave.sources import csv_io
+from pubweave.sources.tables import REQUIRED, SCHEMAS, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -90,9 +93,13 @@ def merge_master(spark: SparkSession, base_dir: str, with_exports=True, with_scr
         _t(spark, base_dir, "scrape_rows") if with_scrape else None,
         _t(spark, base_dir, "altmetric_rows") if with_metrics else None,
     )
-    if "pub_type" not in out.columns:
-        out = out.withColumn("pub_type", F.lit(None).cast("string"))
-    return out.select(*MERGED_COLUMNS), keys
+    return with_merged_columns(out), keys
+
+
+def with_merged_columns(merged: DataFrame) -> DataFrame:
+    if "pub_type" not in merged.columns:
+        merged = merged.withColumn("pub_type", F.lit(None).cast("string"))
+    return merged.select(*MERGED_COLUMNS)
 
 
 def write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -111,6 +118,53 @@ def incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return written
 
 
+def merge_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the merge of the exports, scrape and metrics did to every master and export row, for curators."""
+    merged, keys = merge_master(spark, base_dir)
+    merged = write_table(spark, merged, "merged-master")
+    return merge.change_report(_t(spark, base_dir, "pub_master"), _t(spark, base_dir, "element_exports"), merged, keys)
+
+
+class MergedFile(NamedTuple):
+    """Where a merged master was written, its number of rows, and the merge keys used."""
+
+    path: str
+    rows: int
+    keys: list[str]
+
+
+def read_csv_table(spark: SparkSession, name: str, path: str, encoding: str) -> DataFrame:
+    """CSV of the table ``name`` with its declared types; fails if a required column is missing."""
+    rows = csv_io.read_records(spark, path, encoding)
+    require_columns(rows, REQUIRED[name], path)
+    return csv_io.typed(rows, SCHEMAS[name])
+
+
+def merge_csv_exports(spark: SparkSession, files: dict[str, tuple[str, str]], out_path: str) -> MergedFile:
+    """Merge CSV exports into the master and write the new master as headed CSV to ``out_path``.
+
+    ``files`` gives path and encoding (UTF-8 or Windows-1252) of ``pub_master`` and any of ``element_exports``, ``scrape_rows``
+    and ``altmetric_rows``.  Missing-value tokens count as null.  ``out_path`` must be new and apart from all inputs.
+    """
+    target = out_path.rstrip("/") + "/"
+    for path, _ in files.values():
+        source = path.rstrip("/") + "/"
+        if target.startswith(source) or source.startswith(target):
+            raise ValueError(f"{out_path} overlaps the input {path}")
+    tables = {name: read_csv_table(spark, name, *file) for name, file in files.items()}
+    merged, keys = merge.incremental_merge(*[tables.get(n) for n in ("pub_master", "element_exports", "scrape_rows", "altmetric_rows")])
+    csv_io.write_csv(with_merged_columns(merged), out_path)
+    rows = csv_io.read_records(spark, out_path).count()
+    log.info("merged master: %d rows at %s, keys %s", rows, out_path, keys)
+    return MergedFile(out_path, rows, keys)
+
+
+def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A merged master as :func:`merge_csv_exports` wrote it."""
+    master = {f.name: f.dataType for f in SCHEMAS["pub_master"]} | {"row_index": T.LongType(), "export_ord": T.LongType()}
+    return csv_io.typed(csv_io.read_records(spark, path), T.StructType([T.StructField(c, master.get(c, T.StringType())) for c in MERGED_COLUMNS]))
+
+
 def distinct_author_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     master = _t(spark, base_dir, "pub_master")
     pairs = master.groupBy("name", "title").agg(
@@ -129,12 +183,6 @@ def validate_exports(spark: SparkSession, base_dir: str, quarantine: bool = True
     return checked.select("export_ord", "reason")
 
 
-def valid_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export rows without a problem, unchanged, ready to merge."""
-    exports = _t(spark, base_dir, "element_exports")
-    return exports.where(cleaning.export_problems(exports).isNull())
-
-
 def curation_rules(spark: SparkSession, base_dir: str, min_year: int = 1950) -> DataFrame:
     master = _t(spark, base_dir, "pub_master").select("master_ord", "title", "publication_date", "hide_row")
     return cleaning.curation_rules(master, min_year).select("master_ord", "title", "publication_date")
@@ -182,13 +230,11 @@ def clean_master_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mojibake_report(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
-    for source in ("pub_master", "element_exports", "pubmed_export"):
-        parts.append(_t(spark, base_dir, source).select(F.lit(source).alias("source"), "title"))
-    titles = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    agg = titles.groupBy("source").agg(
-        F.count("title").alias("titles"), F.count_if(has_mojibake("title")).alias("suspect")
-    )
-    return agg.withColumn(
+    for source in ("pub_master", "element_exports", "pubmed_export"):  # a total has a row for an empty table too
+        parts.append(_t(spark, base_dir, source).agg(
+            F.count("title").alias("titles"), F.count_if(has_mojibake("title")).alias("suspect")
+        ).select(F.lit(source).alias("source"), "titles", "suspect"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn(
         "share", F.when(F.col("titles") > 0, F.col("suspect") / F.col("titles"))
     )
 
@@ -204,10 +250,6 @@ def standardize_author_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.join(firsts, "__key").select("master_ord", "name", "standardized_name")
 
 
-def first_rows(df: DataFrame, keys, order) -> DataFrame:
-    return first_per_key(df, keys, order)
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 # WS is Python's white space as an RE2 class.
 WS = r"[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]"
