@@ -161,6 +161,8 @@ def route(rows: DataFrame, name: str, graph: CentreGraph, to_points, width: int,
     """Add ``list``: one row per list whose centre is at most ``ratio`` times as far away as the nearest.
 
     With ``sizes``, the vectors in each list, a row gets further lists until they hold ``need``; all if that is not enough.
+    The nearest lists are marked ``first``: those that together hold as many, and as many as the square root of all that the row
+    gets.  That number makes for the fewest results if the first lists set the score that the others must reach.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,20 +170,23 @@ def route(rows: DataFrame, name: str, graph: CentreGraph, to_points, width: int,
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
                 found, far = graph.nearest(to_points(matrix(some.column(name), width)), most)
-                take = stored_in(far, ratio)
+                take, first = stored_in(far, ratio), np.ones(found.shape, bool)
                 if sizes is not None:
-                    take |= np.cumsum(sizes[found], axis=1) - sizes[found] < need
+                    first = np.cumsum(sizes[found], axis=1) - sizes[found] < need
+                    take |= first
+                    first |= np.arange(found.shape[1]) < np.sqrt(take.sum(1, keepdims=True))
                 row, at = np.nonzero(take)
-                lists = found[row, at]
+                lists, first = found[row, at], first[row, at]
                 if sizes is not None and len(short := np.flatnonzero(sizes[found].sum(1) < need)):
                     others = ~np.isin(row, short)
                     row = np.append(row[others], np.repeat(short, len(sizes)))
                     lists = np.append(lists[others], np.tile(np.arange(len(sizes)), len(short)))
-                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in some.columns), pa.array(lists, pa.int32())],
-                                                 names=[*some.schema.names, "list"])
+                    first = np.append(first[others], np.ones(len(short) * len(sizes), bool))
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in some.columns), pa.array(lists, pa.int32()), pa.array(first)],
+                                                 names=[*some.schema.names, "list", "first"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{columns}, list int")
+    return rows.mapInArrow(run, f"{columns}, list int, first boolean")
 
 
 def in_blocks(rows: DataFrame, own: np.ndarray, other: np.ndarray, own_name: str, other_name: str) -> DataFrame:
@@ -193,7 +198,7 @@ def in_blocks(rows: DataFrame, own: np.ndarray, other: np.ndarray, own_name: str
 
 
 def compare_lists(stored: DataFrame, asked: DataFrame, nearest: int, width: int) -> DataFrame:
-    """``key, key2, ids, score``: the best vectors for each query in each block of a list."""
+    """``key, key2, ids, score``: the best vectors for each query in each block of a list that score ``least`` or more."""
 
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         ids, out = vectors.column("ids").combine_chunks(), []
@@ -206,6 +211,7 @@ def compare_lists(stored: DataFrame, asked: DataFrame, nearest: int, width: int)
                 scores = points @ bodies.T
                 most = min(nearest + 1, len(ids))
                 least = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most]
+                least = np.maximum(least, some.column("least").to_numpy() - 1e-9)
                 query, at = np.nonzero(scores >= least[:, None])
                 order = np.lexsort((first[at], -scores[query, at], query))
                 query, at = query[order], at[order]
@@ -267,12 +273,17 @@ def nearest_vectors(
     asking_sizes = counts_by_list(asked, len(graph.centres))
 
     parts, query_parts = -(-sizes // block) + (sizes == 0), -(-asking_sizes // block) + (asking_sizes == 0)
-    compare_lists(
-        in_blocks(stored, parts, query_parts, "part", "query_part"), in_blocks(asked, query_parts, parts, "query_part", "part"), nearest, width
-    ).write.parquet(found_dir)
-    found = spark.read.parquet(found_dir).select("key", "key2", F.explode("ids").alias("vec_id"), "score").distinct()
-    best = Window.partitionBy("key", "key2").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest + 1)
+    vectors, asked = in_blocks(stored, parts, query_parts, "part", "query_part"), in_blocks(asked, query_parts, parts, "query_part", "part")
+    # The nearest lists show which score is needed at least, so that the others return few rows.
+    compare_lists(vectors, asked.where("first").withColumn("least", F.lit(float("-inf"))), nearest, width).write.parquet(found_dir)
+    scores = F.sort_array(F.collect_set("score"), False)
+    floors = spark.read.parquet(found_dir).groupBy("key", "key2").agg(F.get(scores, F.lit(nearest)).alias("floor"))
+    further = asked.where("not first").join(floors, ["key", "key2"], "left").withColumn("least", F.coalesce("floor", F.lit(float("-inf"))))
+    compare_lists(vectors, further.drop("floor"), nearest, width).write.mode("append").parquet(found_dir)
+    best = lambda tie: F.row_number().over(Window.partitionBy("key", "key2").orderBy(F.desc("score"), tie))
+    found = spark.read.parquet(found_dir).distinct().withColumn("place", best(F.col("ids")[0])).where(F.col("place") <= nearest + 1)
+    found = found.select("key", "key2", F.explode("ids").alias("vec_id"), "score")
+    found = found.withColumn("place", best(F.col("vec_id"))).where(F.col("place") <= nearest + 1)
     queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "key", "key2").distinct()
     rank = Window.partitionBy("query_id", "key", "key2").orderBy("place")
     return (
