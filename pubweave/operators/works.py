@@ -10,12 +10,12 @@ from pubweave.operators.components import connected_components
 from pubweave.runtime import checkpoint_root
 
 
-def title_key(title) -> Column:
-    """Letters and digits of the repaired title in lower case, other characters as single spaces.
+def title_key(repaired) -> Column:
+    """Letters and digits of a repaired title in lower case, other characters as single spaces.
 
     Null with fewer than three words: titles like 'Editorial' don't identify a work.
     """
-    words = F.trim(F.regexp_replace(F.lower(repair_title(title)), r"[^\p{L}\p{Nd}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(col_(repaired)), r"[^\p{L}\p{Nd}]+", " "))
     return F.when(words.rlike("^[^ ]+ [^ ]+ [^ ]"), words)
 
 
@@ -26,14 +26,14 @@ def doi_key(doi) -> Column:
 
 
 def with_work(records: DataFrame, title: str = "title", doi: str = "doi") -> DataFrame:
-    """Add ``title_key``, ``doi_key`` and ``work`` to ``records``.
+    """Add ``repaired`` (the title), ``title_key``, ``doi_key`` and ``work`` to ``records``.
 
     Records with an equal title or DOI key are one work, also through other records.  Links run between the distinct pairs
     of keys, not between records, so a title that very many records share adds a single link.  ``work`` is null for a
     record without a key.  The keyed records are stored, so that adaptive execution can split common keys.
     """
     checkpoint_root(records.sparkSession)
-    keyed = records.withColumn("title_key", title_key(title)).withColumn("doi_key", doi_key(doi)).checkpoint()
+    keyed = records.withColumn("repaired", repair_title(title)).withColumn("title_key", title_key("repaired")).withColumn("doi_key", doi_key(doi)).checkpoint()
     of_title, of_doi = F.concat(F.lit("title "), "title_key"), F.concat(F.lit("doi "), "doi_key")
     links = keyed.where("title_key is not null and doi_key is not null").select(of_title.alias("a"), of_doi.alias("b")).distinct()
     groups = connected_components(links, "a", "b")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -152,15 +153,51 @@ def scopus_publications(spark: SparkSession, base_dir: str, with_order: bool = F
     return joined.select(*cols)
 
 
-def recent_publications(spark: SparkSession, base_dir: str, as_of_year: int = 2026,
-                        with_order: bool = False) -> DataFrame:
-    """Works of the last six calendar years of each roster author resolved by name."""
-    resp = _responses(spark, base_dir)
+def roster_search_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``roster_ord, name``: the names under which roster members are searched, first and last name without credentials."""
     roster = read_table(spark, base_dir, "faculty_roster").where(
         F.col("first_middle").isNotNull() & F.col("last_name").isNotNull())
     first_word = F.get(name_words("first_middle"), 0)
     name = F.substring_index(utrim(F.concat(F.coalesce(first_word, F.lit("")), F.lit(" "), F.col("last_name"))), ",", 1)
-    names = roster.select("roster_ord", name.alias("name"))
+    return roster.select("roster_ord", name.alias("name"))
+
+
+def plan_fetches(spark: SparkSession, base_dir: str, refresh_before: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Requests for faculty works that were never sent, failed last time or are out of date, written as a table for the fetcher.
+
+    ``reason`` is ``new``, ``failed`` or ``old`` (last fetched before ``refresh_before``; abstracts and author searches don't
+    change).  ``failures`` counts the failed responses so far.  Response bodies are only read to find ids.
+    """
+    resp = _responses(spark, base_dir)
+    roster = read_table(spark, base_dir, "faculty_roster")
+    names = roster_search_names(spark, base_dir).where("name <> ''").select("name").distinct()
+    hits = payloads.author_first_hit(resp).where("author_id is not null")
+    wanted = {
+        "orcid_works": roster.where(id_present("orcid_id")).select("orcid_id"),
+        "scopus_search": _scopus_roster(spark, base_dir).select("scopus_id"),
+        "scopus_abstract": payloads.scopus_entries(resp).where("record_id is not null").select("record_id"),
+        "author_search": names,
+        "author_papers": hits.join(names, "name", "left_semi").select("author_id"),
+    }
+    requests = None
+    for source, keys in wanted.items():
+        keys = keys.toDF("request_key").distinct().select(F.lit(source).alias("source"), "request_key")
+        requests = keys if requests is None else requests.unionByName(keys)
+    sent = resp.groupBy("source", "request_key").agg(
+        F.max(F.struct("fetched_at", "resp_id", "status")).alias("last"),
+        F.count_distinct(F.when(F.col("status") != payloads.OK, F.col("resp_id"))).alias("failures"))
+    ages = ~F.col("source").isin("scopus_abstract", "author_search")
+    reason = F.when(F.col("last").isNull(), "new").when(F.col("last.status") != payloads.OK, "failed").when(
+        ages & (F.col("last.fetched_at") < F.lit(refresh_before)), "old")
+    due = requests.join(sent, ["source", "request_key"], "left").withColumn("reason", reason).where("reason is not null")
+    return write_table(spark, due.select("source", "request_key", "reason", F.coalesce("failures", F.lit(0)).alias("failures")), "fetch-plan")
+
+
+def recent_publications(spark: SparkSession, base_dir: str, as_of_year: int = 2026,
+                        with_order: bool = False) -> DataFrame:
+    """Works of the last six calendar years of each roster author resolved by name."""
+    resp = _responses(spark, base_dir)
+    names = roster_search_names(spark, base_dir)
     hits = payloads.author_first_hit(resp).where(F.col("author_id").isNotNull()).withColumnRenamed("name", "__n")
     resolved = names.join(hits, names["name"] == hits["__n"]).drop("__n")
     papers_src = payloads.from_source(resp, "author_papers")

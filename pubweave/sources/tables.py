@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "mesh_lines": _schema(("line_no", _L), ("line", _S)),
     "mesh_categories": _schema(("cat_ord", _L), ("mesh", _S), ("category", _S)),
+    "word_vectors": _schema(("word_no", _L), ("word", _S), ("is_stop", T.BooleanType()), ("vector", T.ArrayType(T.FloatType()))),
 }
 
 #: Columns without which a job cannot run; checked against the file's own schema.
@@ -71,6 +72,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "enrich_log": ("log_id", "master_ord", "task", "status", "answer", "logged_at"),
     "mesh_lines": ("line_no", "line"),
     "mesh_categories": ("cat_ord", "mesh", "category"),
+    "word_vectors": ("word_no", "word", "is_stop", "vector"),
 }
 
 

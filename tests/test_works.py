@@ -2,12 +2,15 @@
 
 import os
 from collections import defaultdict
+from datetime import timezone
 
 import pandas as pd
 import pytest
 
+from pubweave.functions.names import with_clean_name
 from pubweave.operators import overlap
-from pubweave.plans import keyword_jobs, merge_jobs, work_jobs
+from pubweave.plans import harvest_jobs, keyword_jobs, merge_jobs, work_jobs
+from pubweave.sources.tables import read_table
 
 
 def test_works_equal_union_find(spark, sf001):
@@ -45,6 +48,69 @@ def test_works_equal_union_find(spark, sf001):
     assert found == expected and max(n for _, _, n, _ in expected.values()) > 2
 
 
+def test_missing_publications(spark, sf001):
+    """Works of all records by union-find; what the harvest jobs return is taken as given."""
+    rows = [(None, None, r.title, r.doi, None) for r in read_table(spark, sf001, "pub_master").collect()]
+    rows += [("pubmed", r.full_name, r.title, r.doi, r.year) for r in read_table(spark, sf001, "pubmed_export").collect()]
+    rows += [("orcid", r.author, r.title, None, r.year) for r in harvest_jobs.orcid_publications(spark, sf001).collect()]
+    rows += [("scopus", r["name"], r.title, r.doi, r.year) for r in harvest_jobs.scopus_publications(spark, sf001).collect()]
+    rows += [("author_papers", r["name"], r.title, None, str(r.year)) for r in harvest_jobs.recent_publications(spark, sf001, 0).collect()]
+    table = spark.createDataFrame([(i, r[1], None if r[2] in ("No title found", "N/A") else r[2]) for i, r in enumerate(rows)], "i long, name string, title string")
+    tidy = {r.i: r for r in with_clean_name(table.withColumn("title", merge_jobs.repair_title("title")), "name", "clean").collect()}
+    keys, groups = {}, {}
+    for i, (_, _, _, doi, _) in enumerate(rows):
+        words = "".join(c if c.isalpha() or c.isdecimal() else " " for c in (tidy[i].title or "").lower()).split()
+        doi = (doi or "").strip().lower()
+        keys[i] = [("t", *words)] * (len(words) > 2) + [("d", doi)] * doi.startswith("10.")
+        own = [i]
+        for key in keys[i]:
+            if groups.get(key, own) is not own:
+                own = own + groups[key]
+        for k in {key for j in own for key in keys[j]}:
+            groups[k] = own
+    expected = []
+    for own in {id(g): g for g in groups.values()}.values():
+        if all(rows[i][0] for i in own):
+            years = []
+            for i in own:
+                try:
+                    years.append(int(float(rows[i][4])))
+                except (TypeError, ValueError):
+                    pass
+            expected.append((
+                min((tidy[i].title for i in own if tidy[i].title is not None), default=None), min((k[1] for i in own for k in keys[i] if k[0] == "d"), default=None),
+                min((y for y in years if y), default=None), sorted({tidy[i].clean for i in own} - {None, ""}), sorted({rows[i][0] for i in own})))
+    found = [tuple(r) for r in work_jobs.missing_publications(spark, sf001).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr) and len(found) > 100
+
+
+def test_planned_fetches(spark, sf001):
+    last, failures = {}, defaultdict(set)
+    for r in read_table(spark, sf001, "api_responses").drop("body").collect():
+        last[r.source, r.request_key] = max(last.get((r.source, r.request_key), (r.fetched_at, r.resp_id, r.status)), (r.fetched_at, r.resp_id, r.status))
+        if r.status != 200:
+            failures[r.source, r.request_key].add(r.resp_id)
+    roster, names, wanted = read_table(spark, sf001, "faculty_roster").collect(), set(), set()
+    present = lambda v: v is not None and v.strip().lower() not in ("", "nan")
+    for r in roster:
+        wanted |= {("orcid_works", r.orcid_id)} if present(r.orcid_id) else set()
+        wanted |= {("scopus_search", r.scopus_id.replace(".0", ""))} if present(r.scopus_id) else set()
+        if r.first_middle is not None and r.last_name is not None:
+            names.add(" ".join([*r.first_middle.split()[:1], r.last_name]).strip().split(",")[0])
+    names.discard("")
+    wanted |= {("author_search", n) for n in names}
+    wanted |= {("author_papers", r.author_id) for r in harvest_jobs.author_first_hit(spark, sf001).collect() if r["name"] in names and r.author_id is not None}
+    wanted |= {("scopus_abstract", r.record_id) for r in harvest_jobs.parse_scopus_entries(spark, sf001).collect() if r.record_id is not None}
+    expected = []
+    for key in wanted:
+        at, _, status = last.get(key, (None, None, None))
+        old = at is not None and at.astimezone(timezone.utc).year < 2026 and key[0] not in ("scopus_abstract", "author_search")
+        reason = "new" if at is None else "failed" if status != 200 else "old" if old else None
+        expected += [(*key, reason, len(failures[key]))] if reason else []
+    found = sorted(tuple(r) for r in harvest_jobs.plan_fetches(spark, sf001).collect())
+    assert found == sorted(expected) and {r[2] for r in found} == {"new", "failed", "old"}
+
+
 def best_by_hand(groups, excluded, most):
     expected = []
     for a, own in groups.items():
