@@ -143,16 +143,17 @@ def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFra
 
 
 def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log_dir: str,
-                  model: str = "model", attempts: int = 2, backoff: float = 0.0, block_rows: int = 2000) -> DataFrame:
-    """Keyword enrichment: rows from the first blank row on that are blank or
+                  model: str = "model", attempts: int = 2, backoff: float = 0.0, block_rows: int = 2000,
+                  order: str = "master_ord") -> DataFrame:
+    """Keyword enrichment: rows from the first blank row on (by ``order``) that are blank or
     '!ERROR' are pending; a stored success is reused; other pending rows are called.
 
     Returns the master's columns with updated ``keywords`` and a ``called`` flag.
     """
     spark = master.sparkSession
     blank, error = keywords_blank("keywords"), keywords_error("keywords")
-    start = master.where(blank).agg(F.min("master_ord")).first()[0]
-    pending = F.lit(False) if start is None else (F.col("master_ord") >= F.lit(start)) & (blank | error)
+    start = master.where(blank).agg(F.min(order)).first()[0]
+    pending = F.lit(False) if start is None else (F.col(order) >= F.lit(start)) & (blank | error)
     flagged = master.withColumn("__pending", pending)
     history = stored.unionByName(read_log(spark, log_dir))
     done = latest_ok(history, "keywords").withColumnRenamed("answer", "__stored").withColumnRenamed("found", "__has")

@@ -28,8 +28,8 @@ KEYWORD_SYSTEM_TEXT = (
     "keywords for the article below, or NA when none applies."
 )
 TITLE_SYSTEM_TEXT = (
-    "You tidy research article titles. Answer with the title below with its capitalisation, spacing "
-    "and punctuation corrected and nothing else changed."
+    "You tidy research article titles. Answer with the bare title of the article below: leave out author names, "
+    "journal names and dates, and correct capitalisation, spacing and punctuation. Add nothing."
 )
 
 
@@ -131,7 +131,7 @@ def full_refresh(spark: SparkSession, base_dir: str, keyword_fn: Callable[[str,
     keyed = merged.withColumnRenamed("master_ord", "__master_ord").withColumn(
         "master_ord", F.coalesce(F.col("__master_ord"), -(F.col("export_ord") + 1)))
     stored = _stored(spark, base_dir)
-    with_kw = write_table(spark, enrich.fill_keywords(keyed, stored, keyword_fn, log_dir, model).drop("called"),
+    with_kw = write_table(spark, enrich.fill_keywords(keyed, stored, keyword_fn, log_dir, model, order="row_index").drop("called"),
                           "refresh-keywords")
     bridge = kw.keyword_bridge_table(with_kw, order="row_index")
     bridge_table = write_table(spark, bridge, "refresh-bridge")

@@ -91,3 +91,12 @@ def test_apply_stored_latest_ok_wins(spark, sf001):
         pending = kw is None or (isinstance(kw, float)) or str(kw).strip() in ("", "!ERROR")
         if pending:
             assert out[row.master_ord].keywords == row.answer
+
+
+def test_errors_before_the_first_blank_row_are_not_called(spark):
+    """New rows have negative ids here, so the place in the table decides what comes first."""
+    rows = spark.createDataFrame([(7, 0, "a", "", "!ERROR"), (-1, 1, "b", "", None), (8, 2, "c", "", "!ERROR")],
+                                 "master_ord long, row_index long, title string, abstract string, keywords string")
+    out = enrich.fill_keywords(rows, spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title, abstract: f"about {title}",
+                               new_output_dir(spark, "enrich-order"), order="row_index")
+    assert {r.title: r.keywords for r in out.collect()} == {"a": "!ERROR", "b": "about b", "c": "about c"}
