@@ -1,8 +1,9 @@
 """Removing long passages that occur more than once in a corpus, byte for byte.
 
-Passages of ``length`` bytes are matched by 64-bit hashes: each task matches one range of hashes, so memory is
-bounded by the range.  No suffixes are put in order.  To avoid hashing the passage at every byte, a sample at the places of a difference cover is matched first.  Two equal passages always hold a pair of sampled places
-at the same distance, whatever their positions, so only passages near a sample that recurs can have an equal.
+Every start of a passage of ``length`` bytes belongs to one bucket, named by the gram with the smallest hash inside the
+passage.  Equal passages have the same such gram, so they meet in one bucket.  Neighbouring passages mostly share it and travel
+together as one piece of text.  Each bucket is then handled alone: the suffixes in it are put in order, long ties by the
+ranks of a difference cover (:mod:`pubweave.llm.suffix_order`).  The number of buckets grows with the corpus, their size doesn't.
 """
 
 from __future__ import annotations
@@ -15,173 +16,181 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.llm.shared_hashes import PACKED, match_hashes, pack_hashes
-from pubweave.llm.text_bytes import StretchHasher, slices
-from pubweave.runtime import new_output_dir
+from pubweave.llm.suffix_order import repeated_starts
+from pubweave.llm.text_bytes import StretchHasher, Texts, slices
 
-#: Any two places are at equal distances, below the period, before two places of the cover.
-PERIOD, COVER = 133, np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
-RESULT = "n_removed long, n_spans long, kept_sha256 string"
+GRAM = 40
+#: Passages handled at once, and bytes of text that one bucket stands for.
+BLOCK, BUCKET_BYTES = 1 << 19, 16 << 20
 
 
 def text_key(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def sampled_places(size: int, width: int) -> np.ndarray:
-    """Places of the cover in a text of ``size`` bytes that have ``width`` bytes after them."""
-    places = (np.arange(0, size, PERIOD)[:, None] + COVER).ravel()
-    return places[: np.searchsorted(places, size - width, side="right")]
-
-
-def repeats_inside(hasher: StretchHasher, size: int, length: int) -> np.ndarray:
-    """For each start of a passage in one text, whether the passage also starts elsewhere in it."""
-    starts = np.arange(max(size - length + 1, 0))
-    found = np.zeros(len(starts), bool)
-    places = sampled_places(size, length - PERIOD + 1)
-    sample = np.sort(hasher(places, places + length - PERIOD + 1))
-    if not (sample[1:] == sample[:-1]).any():
-        return found
-    hashes = hasher(starts, starts + length)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    found[order[1:][same]] = found[order[:-1][same]] = True
-    return found
-
-
-def remove(data: np.ndarray, repeated: np.ndarray, length: int) -> tuple[int, int, str]:
-    """Bytes removed, removed runs, and the digest of what is left."""
-    if not repeated.any():
-        return 0, 0, hashlib.sha256(data).hexdigest()
-    change = np.zeros(len(data) + 1, np.int64)
-    starts = np.flatnonzero(repeated)
-    change[starts] += 1
-    change[starts + length] -= 1
-    gone = np.cumsum(change[:-1]) > 0
-    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-    return int(gone.sum()), runs, hashlib.sha256(data[~gone]).hexdigest()
-
-
-def clean_alone(docs: DataFrame, text: str, length: int) -> DataFrame:
-    """Every row with its text's key and the result of removing what repeats within the text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbouring values."""
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    padded[: len(values)] = values
+    rows = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(rows, axis=1).ravel()
+    count = len(values) - width + 1
+    return np.minimum(ahead[:count], behind[width - 1 : width - 1 + count])
+
+
+def pieces(texts: Texts, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Neighbouring passages around one gram: first and last start, hash of the gram, and hash of all their bytes."""
+    for begin in range(0, len(texts.data) - length + 1, BLOCK):
+        data = texts.data[begin : begin + BLOCK + length - 1]
+        starts = np.arange(len(data) - length + 1)
+        ends = texts.bounds[np.searchsorted(texts.bounds, starts[[0, -1]] + begin, side="right")]
+        inside = np.ones(len(starts), bool)
+        for end in texts.bounds[np.searchsorted(texts.bounds, ends[0]) : np.searchsorted(texts.bounds, ends[1]) + 1] - begin:
+            inside[max(end - length + 1, 0) : max(end, 0)] = False  # these passages would cross into the next text
+        hasher = StretchHasher(data)
+        places = np.arange(len(data) - GRAM + 1)
+        grams = hasher(places, places + GRAM)
+        # The upper half of the hash decides, then the place: the first of equal grams.
+        chosen = smallest_in_windows((grams >> np.uint64(32) << np.uint64(32)) | places.astype(np.uint64), length - GRAM + 1)
+        change = np.append(True, (chosen[1:] != chosen[:-1]) | ~inside[:-1])
+        first = np.flatnonzero(inside & change)
+        last = np.flatnonzero(inside & np.append(change[1:] | ~inside[1:], True))
+        gram = grams[(chosen[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        yield first + begin, last + begin, gram.view(np.int64), hasher(first, last + length).view(np.int64)
+
+
+def all_pieces(texts: Texts, length: int) -> list[np.ndarray]:
+    found = list(pieces(texts, length))
+    return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+
+
+def send_pieces(docs: DataFrame, text: str, length: int, buckets: int) -> DataFrame:
+    """``bucket, gram, piece, times, bytes``: a task sends the bytes of a piece once, and then only that it came again."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
-            for texts in slices(batch.column(2)):
-                rows = []
-                for a, b in zip(texts.bounds[:-1], texts.bounds[1:]):
-                    data = texts.data[a:b]
-                    repeated = repeats_inside(StretchHasher(data), len(data), length) if len(data) > length else np.zeros(0, bool)
-                    rows.append((len(data), *remove(data, repeated, length)))
+            for texts in slices(batch.column(0)):
+                first, last, gram, name = all_pieces(texts, length)
+                name, index, times = np.unique(name, return_index=True, return_counts=True)
+                first, last, gram = first[index], last[index] + length, gram[index]
+                new = [n not in sent for n in name.tolist()]
+                if len(sent) > 1 << 20:  # only costs sending some bytes again
+                    sent.clear()
+                sent.update(name.tolist())
+                data = texts.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(k).slice(texts.first, len(texts)) for k in (0, 1)] + [pa.array(c) for c in zip(*rows)],
-                    names=["doc_id", "key", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+                    [pa.array((gram.view(np.uint64) % np.uint64(buckets)).astype(np.int64)), pa.array(gram), pa.array(name), pa.array(times),
+                     pa.array([data[a:b] if n else None for a, b, n in zip(first.tolist(), last.tolist(), new)], pa.binary())],
+                    names=["bucket", "gram", "piece", "times", "bytes"],
                 )
 
-    return docs.select("doc_id", text_key(text).alias("key"), text).mapInArrow(run, f"doc_id long, key long, n_bytes long, {RESULT}")
-
-
-def pack_samples(docs: DataFrame, text: str, length: int, parts: int) -> DataFrame:
-    width = length - PERIOD + 1
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return docs.select(text).mapInArrow(send, "bucket long, gram long, piece long, times long, bytes binary")
+
+
+def order_bucket(length: int):
+    """For a bucket, each piece with repeated passages and the runs of their starts, counted from the piece's first."""
+
+    def order(table: pa.Table) -> pa.Table:
+        name, gram = table.column("piece").to_numpy(), table.column("gram").to_numpy()
+        held = table.column("bytes").is_valid().to_numpy()
+        by_name = np.lexsort((~held, name))  # the row with the bytes comes first
+        first = np.flatnonzero(np.append(True, name[by_name][1:] != name[by_name][:-1]))
+        often = np.add.reduceat(table.column("times").to_numpy()[by_name], first) > 1
+        rows = by_name[first]
+        _, kind, together = np.unique(gram[rows], return_inverse=True, return_counts=True)
+        alone = together[kind] == 1
+        rows, often, alone = (x[often | ~alone] for x in (rows, often, alone))
+        texts = table.column("bytes").take(pa.array(rows)).to_pylist()
+        counts = np.array([len(t) - length + 1 for t in texts], np.int64)
+        bounds = np.append(0, np.cumsum(counts))
+        repeated = np.repeat(often, counts)
+        mixed = np.flatnonzero(~alone)
+        if len(mixed):
+            data = np.frombuffer(b"".join(texts[i] for i in mixed), np.uint8)
+            sizes = counts[mixed]
+            shift = np.append(0, np.cumsum(sizes + length - 1))[:-1] - np.append(0, np.cumsum(sizes))[:-1]
+            starts = np.arange(sizes.sum()) + np.repeat(shift, sizes)
+            repeated[np.repeat(~alone, counts)] |= repeated_starts(data, starts, length)
+        change = np.append(repeated, False).astype(np.int8)
+        edge = np.append(True, change[1:] != change[:-1])
+        edge[bounds] = True
+        cuts = np.flatnonzero(edge)
+        begin, end = cuts[:-1][repeated[cuts[:-1]]], cuts[1:][repeated[cuts[:-1]]]
+        owner = np.searchsorted(bounds, begin, side="right") - 1
+        return pa.table({"piece": pa.array(name[rows[owner]]), "begin": pa.array(begin - bounds[owner]), "end": pa.array(end - bounds[owner])})
+
+    return order
+
+
+def piece_owners(docs: DataFrame, text: str, length: int) -> DataFrame:
+    """``key, piece``: which texts hold which pieces."""
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
+            keys = batch.column(0).to_numpy()
             for texts in slices(batch.column(1)):
-                own = keys[texts.first : texts.first + len(texts)]
-                first = set(np.unique(own, return_index=True)[1].tolist())  # copies within the slice travel once
-                sizes = np.diff(texts.bounds)
-                places = [sampled_places(n, width) + a if i in first and n >= length else np.zeros(0, np.int64)
-                          for i, (a, n) in enumerate(zip(texts.bounds, sizes))]
-                owner = np.repeat(np.arange(len(texts)), [len(p) for p in places])
-                at = np.concatenate(places)
-                yield pack_hashes(StretchHasher(texts.data)(at, at + width), owner, own, sizes, parts)
+                first, _, _, name = all_pieces(texts, length)
+                key = keys[texts.first + np.searchsorted(texts.bounds, first, side="right") - 1]
+                order = np.lexsort((name, key))
+                key, name = key[order], name[order]
+                new = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))[: len(key)]
+                yield pa.RecordBatch.from_arrays([pa.array(key[new]), pa.array(name[new])], names=["key", "piece"])
 
-    return docs.select(text_key(text), text).mapInArrow(pack, PACKED)
+    return docs.select(text_key(text), text).mapInArrow(owners, "key long, piece long")
 
 
-def possible_starts(hasher: StretchHasher, size: int, shared: np.ndarray, length: int) -> np.ndarray:
-    """Starts of passages that hold a sample which occurs in another text too.
+def remove(data: np.ndarray, change: np.ndarray) -> tuple[int, int, str]:
+    """Bytes removed, removed runs, and the digest of what is left; sums of ``change`` tell how many passages cover a byte."""
+    gone = np.cumsum(change[:-1]) > 0
+    runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
+    return int(gone.sum()), runs, hashlib.sha256(data[~gone]).hexdigest()
 
-    ``shared`` names samples by the low half of their hashes, so a few starts more may be returned.
-    """
-    width = length - PERIOD + 1
-    places = sampled_places(size, width)
-    names = hasher(places, places + width).astype(np.uint32).view(np.int32)
-    again = places[np.isin(names, shared)]
-    starts = np.arange(max(size - length + 1, 0))
-    return starts[np.searchsorted(again, starts) < np.searchsorted(again, starts + PERIOD)]
+
+def finish(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(1)):
+                rows = []
+                for i, (a, b) in enumerate(zip(texts.bounds[:-1], texts.bounds[1:])):
+                    data, runs = texts.data[a:b], batch.column(2)[texts.first + i].values
+                    if runs is None or not len(runs):
+                        rows.append((b - a, 0, 0, hashlib.sha256(data).hexdigest()))
+                        continue
+                    piece, begin, end = (runs.field(k).to_numpy() for k in range(3))
+                    order = np.argsort(piece, kind="stable")
+                    piece, begin, end = piece[order], begin[order], end[order]
+                    change = np.zeros(len(data) + 1, np.int32)
+                    for first, _, _, name in pieces(Texts(0, data, np.array([0, len(data)])), length):
+                        low, high = np.searchsorted(piece, name), np.searchsorted(piece, name, side="right")
+                        count = high - low
+                        at = np.repeat(low - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
+                        np.add.at(change, np.repeat(first, count) + begin[at], 1)
+                        np.add.at(change, np.repeat(first, count) + end[at] + length - 1, -1)
+                    rows.append((b - a, *remove(data, change)))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), *columns],
+                                                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return run
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
 
-    A byte is removed when a passage of ``length`` bytes (``PERIOD`` at least) that covers it also starts anywhere else, in
+    A byte is removed when a passage of ``length`` bytes (more than ``GRAM``) that covers it also starts anywhere else, in
     another row or the same.  Passages are judged on the texts as given and never cross rows.  A null text is
-    empty.  Passages are identified by 64-bit hashes.
+    empty, repeated rows are copies of each other, and an empty table gives no rows.  Other columns are not read.
+    Suffixes are compared byte by byte; texts and pieces that recur whole are recognised by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    alone_dir, likely_dir, result_dir = (new_output_dir(spark, x) for x in ("cleaned-alone", "likely-repeats", "repeats"))
-    clean_alone(docs, text, length).write.parquet(alone_dir)
-    alone = spark.read.parquet(alone_dir)
-    copies = alone.groupBy("key").agg(F.min("doc_id").alias("one"), F.count(F.lit(1)).alias("copies"))
-
-    low_half = F.transform("grams.gram", lambda g: F.shiftright(F.shiftleft(g, 32), 32).cast("int"))
-    shared = match_hashes(pack_samples(docs, text, length, parts), parts).select(
-        "text_key", low_half.alias("shared")
-    ).join(copies, F.col("text_key") == F.col("key")).select("text_key", "one", "shared").checkpoint()
-    own = docs.select(F.col("doc_id"), text_key(text).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own.join(shared, (own["key"] == shared["text_key"]) & own["doc_id"].eqNullSafe(shared["one"])).select(
-        "key", "text", "shared"
-    ).write.parquet(likely_dir)
-    likely = spark.read.parquet(likely_dir)
-
-    def texts_with(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, StretchHasher, np.ndarray]]:
-        for i in range(batch.num_rows):
-            data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
-            hasher = StretchHasher(data)
-            known = batch.column(2)[i].values.to_numpy()
-            yield i, data, hasher, possible_starts(hasher, len(data), known, length)
-
-    def pack_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            held, owners, total = [], [], 0
-            for i, _, hasher, starts in texts_with(batch):
-                held.append(np.unique(hasher(starts, starts + length)))
-                owners.append(np.full(len(held[-1]), i))
-                total += len(starts)
-                if total > 1 << 20 or i == batch.num_rows - 1:
-                    yield pack_hashes(np.concatenate(held), np.concatenate(owners), keys, np.zeros(len(keys)), parts, np.uint64)
-                    held, owners, total = [], [], 0
-
-    lone = match_hashes(likely.mapInArrow(pack_suffixes, PACKED), parts, alone=True, kind=np.uint64).select(
-        "text_key", F.col("grams.gram").alias("lone")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    found = send_pieces(docs, text, length, size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(
+        order_bucket(length), "piece long, begin long, end long"
     )
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i, data, hasher, starts in texts_with(batch):
-                repeated = repeats_inside(hasher, len(data), length)
-                unique = batch.column(3)[i].values
-                hashes = hasher(starts, starts + length).view(np.int64)
-                repeated[starts if unique is None else starts[~np.isin(hashes, unique.to_numpy())]] = True
-                rows.append((batch.column(0)[i].as_py(), *remove(data, repeated, length)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["same", "removed", "spans", "digest"])
-
-    likely.join(lone, F.col("key") == F.col("text_key"), "left").select("key", "text", "shared", "lone").mapInArrow(
-        finish, "same long, removed long, spans long, digest string"
-    ).dropDuplicates(["same"]).join(
-        copies.where("copies > 1").select(F.col("key").alias("same"), "copies"), "same", "full"
-    ).write.parquet(result_dir)
-    result = spark.read.parquet(result_dir)
-    whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)  # a copy elsewhere repeats every passage
-    return alone.join(result, F.col("key") == F.col("same"), "left").select(
-        "doc_id", "n_bytes",
-        F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("removed", "n_removed")).alias("n_removed"),
-        F.when(whole, F.lit(1)).otherwise(F.coalesce("spans", "n_spans")).cast("long").alias("n_spans"),
-        F.when(whole, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("digest", "kept_sha256")).alias("kept_sha256"),
+    runs = piece_owners(docs, text, length).distinct().join(found, "piece").groupBy("key").agg(
+        F.collect_list(F.struct("piece", "begin", "end")).alias("runs")
     )
+    return docs.select("doc_id", text_key(text).alias("key"), F.col(text).alias("text")).join(runs, "key", "left").select(
+        "doc_id", "text", "runs"
+    ).mapInArrow(finish(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
