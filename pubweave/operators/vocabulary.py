@@ -2,27 +2,20 @@
 
 A vocabulary is a DataFrame (term, value, term_ord): order decides which match
 wins, so it is a column, not a map.  Matching ignores case and word boundaries
-('Ear' matches 'Heart'), so token joins cannot express it.  The exact plan is
-an equi-join of every three-character window of the text with the term's first
-three characters, verified by ``contains``, with the term table broadcast when
-its checked size allows; terms shorter than three characters go through a
-broadcast nested-loop join (there are few of them).
+('Ear' matches 'Heart'), so token joins cannot express it.  An automaton of all
+terms reads each text once; a vocabulary too large to send to every task is
+joined on three-character windows of the text instead.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubweave.functions.text import utrim
 from pubweave.operators.ordering import dense_index
+from pubweave.operators.terms import small_vocabulary, with_first_two_way, with_terms_inside
 
-log = logging.getLogger(__name__)
-
-#: Largest term table broadcast to the window join; larger ones are shuffled.
-BROADCAST_TERMS = 200_000
 GRAM = 3
 
 
@@ -60,45 +53,33 @@ def vocab_from_table(table: DataFrame, order: str = "cat_ord", term: str = "mesh
     )
 
 
-def _checked_size(vocab: DataFrame, limit: int) -> bool:
-    n = vocab.count()
-    log.info("vocabulary terms: %d (broadcast limit %d)", n, limit)
-    return n <= limit
-
-
-def substring_pairs(texts: DataFrame, text_id: str, text: Column, vocab: DataFrame,
-                    needle: Column, broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
+def substring_pairs(texts: DataFrame, text_id: str, text: Column, vocab: DataFrame, needle: Column) -> DataFrame:
     """(text_id, every vocab column) for each vocab row whose ``needle`` occurs in
     ``text``.  Both are compared as given (lower-case them first to ignore case);
     an empty needle occurs everywhere.
 
-    Each text is cut into its distinct three-character windows and equi-joined
-    with the needles' first three characters, then ``contains`` confirms the
-    match: exact, and linear in text length rather than in vocabulary size.  The
-    needle table is broadcast when its checked size allows (a hash join, no
-    shuffle of the texts); needles shorter than three characters are matched by
-    a broadcast nested-loop join, as there are few of them.
+    Each text is cut into its distinct windows of up to three characters and
+    equi-joined with the needles' first three characters, then ``contains``
+    confirms the match.  Nothing is broadcast, so both tables may be large.
     """
     t = texts.select(text_id, text.alias("__hay")).where(F.col("__hay").isNotNull())
     v = vocab.withColumn("__needle", needle).where(F.col("__needle").isNotNull())
-    small = _checked_size(v, broadcast_limit)
-    short = v.where(F.length("__needle") < GRAM)
-    long = v.where(F.length("__needle") >= GRAM).withColumn("__g", F.substring("__needle", 1, GRAM))
-    grams = t.select(
-        text_id, "__hay",
-        F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("__hay") - GRAM + 1, F.lit(1))),
-            lambda i: F.substring("__hay", i, GRAM)))).alias("__g"),
-    )
-    right = F.broadcast(long) if small else long
-    via_gram = grams.join(right, "__g").where(F.col("__hay").contains(F.col("__needle"))).drop("__g")
-    via_short = t.join(F.broadcast(short), F.col("__hay").contains(F.col("__needle")))
-    return via_gram.unionByName(via_short).drop("__hay", "__needle")
+
+    def windows(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("__hay") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring("__hay", i, size))
+
+    grams = t.select(text_id, "__hay", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *map(windows, range(1, GRAM + 1))))).alias("__g"))
+    return grams.join(v.withColumn("__g", F.substring("__needle", 1, GRAM)), "__g").where(
+        F.col("__hay").contains(F.col("__needle"))).drop("__g", "__hay", "__needle")
 
 
 def tag_by_vocabulary(df: DataFrame, key: str, text: str, vocab: DataFrame, out: str = "terms") -> DataFrame:
     """All vocabulary terms found in ``text`` ignoring case, in vocabulary order, each
     once; an empty array when none (or the text is null).  One row per input row."""
+    small = small_vocabulary(vocab, "term")
+    if small is not None:
+        return with_terms_inside(df, F.lower(text), small, out)
     matches = substring_pairs(df, key, F.lower(text), vocab.select("term", "term_ord"), F.lower("term"))
     grouped = matches.groupBy(key).agg(F.array_sort(F.collect_set(F.struct("term_ord", "term"))).alias("__m"))
     joined = df.join(grouped, key, "left")
@@ -112,7 +93,11 @@ def first_two_way_match(keywords: DataFrame, keyword: str, vocab: DataFrame) ->
     lower-cased string contains the other; null without a match.  A matching term
     with a null category still ends the search."""
     v = vocab.select("term", "category", "term_ord")
-    kw = keywords.select(keyword).distinct().withColumn("__lk", F.lower(keyword))
+    distinct = keywords.select(keyword).distinct()
+    small = small_vocabulary(v, "category")
+    if small is not None:
+        return with_first_two_way(distinct, F.lower(keyword), small, "category")
+    kw = distinct.withColumn("__lk", F.lower(keyword))
     term_in_kw = substring_pairs(kw, keyword, F.col("__lk"), v, F.lower("term"))
     kw_in_term = substring_pairs(
         v.withColumn("__lt", F.lower("term")), "term_ord", F.col("__lt"), kw, F.col("__lk")

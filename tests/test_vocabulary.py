@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 
+from pubweave.operators import terms, vocabulary
 from pubweave.plans import keyword_jobs
 from reference_impl import cell_keywords, utrim
 
@@ -52,3 +53,16 @@ def test_categorize_keywords_brute_force(spark, sf001):
         expected[k] = next((c for m, c in vocab if m.lower() in lk or lk in m.lower()), None)
     got = {r.keyword: r.category for r in keyword_jobs.categorize_keywords(spark, sf001, write=False).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("most", [terms.MOST_TERMS, 0])
+def test_odd_terms_match_with_and_without_the_automaton(spark, monkeypatch, most):
+    monkeypatch.setattr(terms, "MOST_TERMS", most)
+    vocab = spark.createDataFrame([("Heart", "organ", 0), ("ear", None, 1), ("EAR", "sense", 2), ("x", "letter", 3), (None, "none", 4)],
+                                  "term string, category string, term_ord int")
+    texts = {1: "Hearts", 2: None, 3: "", 4: "tax", 5: "art", 6: "dear", 7: "zz"}
+    rows = spark.createDataFrame(list(texts.items()), "id int, text string")
+    tagged = {r.id: r.terms for r in vocabulary.tag_by_vocabulary(rows, "id", "text", vocab).collect()}
+    assert tagged == {1: ["Heart", "ear", "EAR"], 2: [], 3: [], 4: ["x"], 5: [], 6: ["ear", "EAR"], 7: []}
+    first = {r.text: r.category for r in vocabulary.first_two_way_match(rows.where("id > 3"), "text", vocab).collect()}
+    assert first == {"tax": "letter", "art": "organ", "dear": None, "zz": None}
