@@ -23,7 +23,7 @@ from pubweave.runtime import new_output_dir
 
 GRAM = 40
 #: Passages handled at once, and bytes of all texts for each bucket of pieces and for each range of grams.
-BLOCK, BUCKET_BYTES, RANGE_BYTES = 1 << 19, 32 << 20, 256 << 20
+BLOCK, BUCKET_BYTES, RANGE_BYTES = 1 << 18, 4 << 20, 64 << 20
 
 
 def text_key(text: str) -> Column:
