@@ -115,6 +115,21 @@ def call_rows(rows: DataFrame, fn: Callable, inputs: list[str], task: str, model
     return rows.select("master_ord", *inputs).mapInPandas(run, _CALL_SCHEMA)
 
 
+def call_queue(spark: SparkSession, rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """``rows`` with their ``block``, and the number of blocks of about ``block_rows``.
+
+    Each block is stored in a folder of its own, so reading one doesn't read the others.
+    """
+    todo, queue = new_output_dir(spark, "pending-calls"), new_output_dir(spark, "call-queue")
+    rows.write.parquet(todo)
+    pending = spark.read.parquet(todo)
+    blocks = -(-pending.count() // block_rows)
+    number = F.pmod(F.xxhash64("master_ord"), F.lit(max(blocks, 1)))
+    pending.withColumn("block", number).repartition("block").write.partitionBy("block").parquet(queue)
+    stored = T.StructType([*pending.schema.fields, T.StructField("block", T.LongType())])
+    return spark.read.schema(stored).parquet(queue), blocks
+
+
 def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFrame], DataFrame], log_dir: str,
                    block_rows: int) -> DataFrame:
     """Call a model for ``rows`` and return the results, as stored in the log folder.
@@ -122,16 +137,14 @@ def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFra
     Rows are called in blocks of about ``block_rows``, and each block's results are stored before the
     next one starts.  A stopped run therefore loses one block at most, and no call is made twice.
     """
-    todo = new_output_dir(spark, "pending-calls")
-    rows.write.parquet(todo)
-    pending = spark.read.parquet(todo)
-    blocks = -(-pending.count() // block_rows)
+    pending, blocks = call_queue(spark, rows, block_rows)
     stamps = []
     for block in range(blocks):
         stamps.append(time.time_ns() // 1000)
         batch = F.lit(stamps[-1])
         # The stored answer is the trimmed text that is applied, so a reused result equals a fresh one.
-        calls = call(pending.where(F.pmod(F.xxhash64("master_ord"), F.lit(blocks)) == block)).withColumn("answer", utrim("answer"))
+        own = pending.where(F.col("block") == block).drop("block").repartition(spark.sparkContext.defaultParallelism)
+        calls = call(own).withColumn("answer", utrim("answer"))
         stamped = calls.withColumn(
             "log_id", F.abs(F.xxhash64(batch, "master_ord", "task", "attempt", "logged_at"))
         ).withColumn("__batch", batch)

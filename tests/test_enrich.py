@@ -47,6 +47,14 @@ def test_fill_keywords_resumes_without_repeating_calls(spark):
     assert again[2] == ("BLANK ONE", False) and again[3] == ("ERR", False) and again[4] == ("!ERROR", True)
 
 
+def test_blocks_of_calls_share_no_file(spark):
+    rows = spark.range(90).select(F.col("id").alias("master_ord"), F.lit("t").alias("title"))
+    queue, blocks = enrich.call_queue(spark, rows, 20)
+    files = queue.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count_distinct("block").alias("n"), F.count("*").alias("rows")).collect()
+    assert blocks == 5 and sum(r.rows for r in files) == 90 and {r.n for r in files} == {1}
+    assert enrich.call_queue(spark, rows.where("false"), 20)[1] == 0
+
+
 def test_clean_titles_flags(spark):
     log_dir = new_output_dir(spark, "test-title-log")
     empty = spark.createDataFrame([], enrich.LOG_SCHEMA)
