@@ -6,11 +6,13 @@ that is replayed after a restart overwrites exactly its own sub-folder, and the
 stream's checkpoint records finished batches, so output is written once and
 nothing is lost or repeated.  Readers merge the batch folders on read.
 
-Latest-wins tables (enrichment results, response compaction) keep their state
-in Spark's state store through a streaming aggregation in update mode, with no
-watermark, because a row that arrives late must still count.  Counting jobs
-whose figures need distinct values keep their state as tables of first-seen
-keys, appended per batch.
+All state lives in Spark's state store, without a watermark because a row that
+arrives late must still count.  Latest-wins tables (enrichment results, response
+compaction) are streaming aggregations in update mode.  Counts of distinct values
+keep the values seen so far as keys of a streaming deduplication, so a batch costs
+the same however many came before it.  For states larger than the executors'
+memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
+provider.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,33 +90,26 @@ def read_new_exports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_enrich_results(log_stream: DataFrame, master: DataFrame, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep, per (master_ord, task), the latest 'ok' result in the state store;
-    each batch appends the changed results and upserts the master rows they touch.
+    """Keep, per master row, the latest 'ok' result of each task in the state store;
+    each batch upserts the master rows it touches.
 
-    ``out_dir/results`` holds the latest result per key by batch and
+    ``out_dir/results`` holds the latest results of the touched rows by batch and
     ``out_dir/master`` the new version of each touched master row, computed from
     all of that row's latest results, so the newest version of a row is complete.
     """
     spark = log_stream.sparkSession
-    ok = log_stream.where(F.col("status") == "ok")
-    latest = ok.groupBy("master_ord", "task").agg(
-        F.max(F.struct("logged_at", "log_id", "answer")).alias("__r"))
+    tasks = ("keywords", "clean_title")
+    latest = log_stream.where(F.col("status") == "ok").groupBy("master_ord").agg(*[
+        F.max(F.when(F.col("task") == task, F.struct("logged_at", "log_id", "answer"))).alias(task) for task in tasks])
     base = master.select("master_ord", "keywords", "clean_title", "clean_data_flag")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        results = batch.select(
-            F.col("__r.log_id").alias("log_id"), "master_ord", "task", F.lit(0).alias("attempt"),
-            F.lit("ok").alias("status"), F.col("__r.answer").alias("answer"), F.lit("").alias("model"),
-            F.col("__r.logged_at").alias("logged_at"))
+        each = F.explode(F.array(*[F.struct(F.lit(task).alias("task"), F.col(task).alias("last")) for task in tasks]))
+        results = batch.select("master_ord", each.alias("r")).where("r.last is not null").select(
+            "master_ord", "r.task", F.lit("ok").alias("status"), "r.last.*")
         write_batch(results, f"{out_dir}/results", batch_id)
-        touched = results.select("master_ord").distinct()
-        stored = read_batches(spark, f"{out_dir}/results").where(F.col(BATCH_COL) <= batch_id)
-        stored = stored.join(touched, "master_ord").groupBy("master_ord", "task").agg(
-            F.max(F.struct(BATCH_COL, "log_id", "attempt", "status", "answer", "model", "logged_at")).alias("__s"))
-        stored = stored.select("master_ord", "task", *[F.col(f"__s.{c}").alias(c) for c in
-                                                       ("log_id", "attempt", "status", "answer", "model",
-                                                        "logged_at")])
-        rows = base.join(touched, "master_ord")
+        stored = spark.read.schema(results.schema).parquet(batch_path(f"{out_dir}/results", batch_id))
+        rows = base.join(stored.select("master_ord").distinct(), "master_ord")
         write_batch(enrich.apply_stored(rows, stored), f"{out_dir}/master", batch_id)
 
     return _start(latest, handle, checkpoint_dir, available_now, mode="update")
@@ -163,45 +158,34 @@ def read_response_compaction(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts with distinct values
 
-def _new_keys(spark: SparkSession, state_dir: str, batch: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Keys of ``batch`` not seen in earlier batches; appended to ``state_dir``."""
-    fresh = batch.select(*keys).distinct()
-    seen = read_batches(spark, state_dir)
-    if seen is not None:
-        seen = seen.where(F.col(BATCH_COL) < batch_id).select(*keys)
-        cond = None
-        for k in keys:
-            c = fresh[k].eqNullSafe(seen[k])
-            cond = c if cond is None else cond & c
-        fresh = fresh.join(seen, cond, "left_anti")
-    write_batch(fresh, state_dir, batch_id)
-    return spark.read.parquet(batch_path(state_dir, batch_id))
+def _start_increments(rows: DataFrame, keys: list[str], distinct: dict[str, Column], every: str | None, out_dir: str,
+                      checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Per batch, write what its rows add to the counts of each group of ``keys``.
+
+    ``distinct`` names counts of different values, nulls left out; ``every`` names a count of all rows, repeats included.
+    One deduplication holds the values of all counts."""
+    names = [*distinct, *([every] if every else [])]
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("count"), value.cast("string").alias("value"))
+                                 for name, value in distinct.items()]))
+    first = rows.select(*keys, values.alias("v")).select(*keys, "v.*").where("value is not null").dropDuplicates(
+        [*keys, "count", "value"]).drop("value")
+    added = first.unionByName(rows.select(*keys, F.lit(every).alias("count"))) if every else first
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(*[F.count_if(F.col("count") == name).alias(name) for name in names]),
+                    out_dir, batch_id)
+
+    return _start(added, handle, checkpoint_dir, available_now)
 
 
 def start_keyword_counts(master_stream: DataFrame, state_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keyword publication, author and row counts kept current as master rows arrive.
 
-    State: first-seen (keyword, title) and (keyword, name) pairs, and per-batch
-    row increments; each batch also writes the refreshed counts of the keywords
-    it touched."""
-    spark = master_stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = kw.keyword_rows(batch, keep=("name", "title")).persist()
-        titles = _new_keys(spark, f"{state_dir}/titles", rows.where(F.col("title").isNotNull()),
-                           ["keyword", "title"], batch_id)
-        names = _new_keys(spark, f"{state_dir}/names", rows.where(F.col("name").isNotNull()),
-                          ["keyword", "name"], batch_id)
-        inc = rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("rows")).join(
-            titles.groupBy("keyword").agg(F.count(F.lit(1)).alias("publications")), "keyword", "full").join(
-            names.groupBy("keyword").agg(F.count(F.lit(1)).alias("authors")), "keyword", "full")
-        write_batch(inc.select("keyword", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                            for c in ("publications", "authors", "rows")]),
-                    f"{state_dir}/increments", batch_id)
-        rows.unpersist()
-
-    return _start(master_stream, handle, checkpoint_dir, available_now)
+    Each batch writes what it adds to the counts of the keywords it touches."""
+    rows = kw.keyword_rows(master_stream, keep=("name", "title"))
+    return _start_increments(rows, ["keyword"], {"publications": F.col("title"), "authors": F.col("name")}, "rows",
+                             f"{state_dir}/increments", checkpoint_dir, available_now)
 
 
 def read_keyword_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -211,23 +195,14 @@ def read_keyword_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start_daily_fetch_counts(responses: DataFrame, state_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Responses, failures and distinct keys per (UTC day, source), late rows included."""
-    spark = responses.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")))
-        first = _new_keys(spark, f"{state_dir}/responses", dated.dropDuplicates(["resp_id"]),
-                          ["resp_id", "day", "source", "status", "request_key"], batch_id)
-        once = first.dropDuplicates(["resp_id"])
-        keys = _new_keys(spark, f"{state_dir}/keys", once, ["day", "source", "request_key"], batch_id)
-        inc = once.groupBy("day", "source").agg(
-            F.count(F.lit(1)).alias("responses"), F.count_if(F.col("status") != OK).alias("failures")).join(
-            keys.groupBy("day", "source").agg(F.count(F.lit(1)).alias("keys")), ["day", "source"], "full")
-        write_batch(inc.select("day", "source", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                                  for c in ("responses", "failures", "keys")]),
-                    f"{state_dir}/increments", batch_id)
-
-    return _start(responses, handle, checkpoint_dir, available_now)
+    """Responses, failures and distinct keys per (UTC day, source), late rows included.
+
+    A response logged again is a copy and counts once."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    counts = {"responses": F.col("resp_id"), "failures": F.when(F.col("status") != OK, F.col("resp_id")),
+              "keys": F.col("request_key")}
+    return _start_increments(responses.withColumn("day", day), ["day", "source"], counts, None,
+                             f"{state_dir}/increments", checkpoint_dir, available_now)
 
 
 def read_daily_fetch_counts(spark: SparkSession, state_dir: str) -> DataFrame:

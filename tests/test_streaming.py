@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, also across a stop and restart."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,39 @@ def test_daily_fetch_counts_equal_batch(spark, sf001):
         F.count(F.lit(1)).alias("responses"), F.count_if(F.col("status") != 200).alias("failures"),
         F.count_distinct("request_key").alias("keys"))
     assert _same(got, batch)
+
+
+def test_batches_read_no_earlier_state(spark):
+    """Counts stay right over many batches, and no batch reads the files that earlier ones wrote."""
+    root = new_output_dir(spark, "test-stream-flat")
+    schema = "master_ord long, name string, title string, keywords string"
+    rows = [(i, [None, "Ann", "Bo"][i % 3], f"T{i % 4}" if i % 5 else None, "a, b" if i % 2 else "a") for i in range(24)]
+    for i in range(0, 24, 2):
+        spark.createDataFrame(rows[i:i + 2], schema).coalesce(1).write.mode("append").parquet(f"{root}/source")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
+    query = jobs.start_keyword_counts(stream, f"{root}/state", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 12
+    assert os.listdir(f"{root}/state".removeprefix("file:")) == ["increments"]
+    got = {r.keyword: (r.publications, r.authors, r.rows) for r in jobs.read_keyword_counts(spark, f"{root}/state").collect()}
+    held = {k: [r for r in rows if k in r[3]] for k in "ab"}
+    assert got == {k: (len({r[2] for r in v} - {None}), len({r[1] for r in v} - {None}), len(v)) for k, v in held.items()}
+
+
+def test_late_results_of_one_task_keep_those_of_the_other(spark):
+    root = new_output_dir(spark, "test-stream-results")
+    master = spark.createDataFrame([(1, None, None, None), (2, "kept", None, 0), (3, "!ERROR", "t", 1)],
+                                   "master_ord long, keywords string, clean_title string, clean_data_flag int")
+    schema = "log_id long, master_ord long, task string, status string, answer string, logged_at timestamp"
+    at = lambda hour: datetime(2025, 1, 1, hour)
+    batches = [
+        [(1, 1, "keywords", "ok", "new", at(5)), (2, 2, "keywords", "ok", "unused", at(5))],
+        [(3, 1, "clean_title", "ok", "Title", at(6)), (4, 3, "keywords", "error", None, at(6))],
+        [(5, 1, "keywords", "ok", "late", at(1)), (6, 2, "clean_title", "ok", "Two", at(2))],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/source")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
+    jobs.start_enrich_results(stream, master, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    got = sorted(map(tuple, jobs.read_enrich_results(spark, f"{root}/out", master).collect()))
+    assert got == [(1, "new", "Title", 1), (2, "kept", "Two", 1), (3, "!ERROR", "t", 1)]
