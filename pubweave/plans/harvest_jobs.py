@@ -14,6 +14,7 @@ from pubweave.functions.text import fix_punctuation, id_present, repair_title, s
 from pubweave.operators import cleaning
 from pubweave.operators import vocabulary as voc
 from pubweave.operators.ordering import first_per_key
+from pubweave.operators.outer_join import full_join
 from pubweave.plans.merge_jobs import write_table
 from pubweave.runtime import checkpoint_root
 from pubweave.sources import payloads
@@ -242,7 +243,10 @@ OUTER_COLUMNS = ["title", "name", "journal", "year", "doi", "pub_type", "abstrac
 
 def outer_merge(spark: SparkSession, base_dir: str, with_order: bool = False) -> DataFrame:
     """Full outer join of PubMed, Scopus and author-paper rows on raw title (null
-    equal to null, many to many); each field from the first source that has it."""
+    equal to null, many to many); each field from the first source that has it.
+
+    The rows parsed from responses are stored, because the join reads the titles
+    first to find common ones."""
     p = read_table(spark, base_dir, "pubmed_export").select(
         F.col("title").alias("p_title"), F.col("full_name").alias("p_name"), F.col("journal").alias("p_journal"),
         F.col("year").alias("p_year"), F.col("doi").alias("p_doi"), F.col("keywords").alias("p_keywords"),
@@ -251,13 +255,15 @@ def outer_merge(spark: SparkSession, base_dir: str, with_order: bool = False) ->
         *[F.col(c).alias(f"s_{c}") for c in ("title", "name", "journal", "year", "doi", "pub_type", "abstract",
                                              "article_affiliation", "orcid", "scopus_id", "keywords")],
         F.struct("roster_ord", "resp_id", "entry_pos").alias("s_ord"))
+    s = write_table(spark, s, "scopus-rows")
     g = recent_publications(spark, base_dir, with_order=True).select(
         F.col("title").alias("g_title"), F.col("name").alias("g_name"), F.col("venue").alias("g_venue"),
         F.col("year").cast("string").alias("g_year"), F.col("author_id").alias("g_author_id"),
         F.struct("roster_ord", "paper_pos").alias("g_ord"))
-    ps = p.join(s, p["p_title"].eqNullSafe(s["s_title"]), "full").withColumn(
+    g = write_table(spark, g, "author-paper-rows")
+    ps = full_join(p, s, "p_title", "s_title", F.col("p_ord"), F.col("s_ord")).withColumn(
         "__t", F.coalesce("p_title", "s_title"))
-    psg = ps.join(g, ps["__t"].eqNullSafe(g["g_title"]), "full")
+    psg = full_join(ps, g, "__t", "g_title", F.struct("p_ord", "s_ord"), F.col("g_ord"))
     cols = [
         F.coalesce("__t", "g_title").alias("title"),
         F.coalesce("p_name", "s_name", "g_name").alias("name"),
