@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by lattice hashing.
 
 Random projections take each vector to a few points in eight dimensions.  A point's nearest point of the
-E8 lattice names the cell that holds the vector in that table.  Vectors also visit the neighbouring cells that
+E8 lattice names the cell that holds the vector in that table.  In large tables of vectors, the lattice points of
+several projections name a cell together, so that cells stay small however many vectors there are.  Vectors also visit the neighbouring cells that
 they nearly fell into, so similar ones meet although a border runs between them.  All that meet are compared by
 their cosine in double precision.
 """
@@ -9,6 +10,7 @@ their cosine in double precision.
 from __future__ import annotations
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,25 @@ from pubweave.operators.components import connected_components
 from pubweave.runtime import checkpoint_root, new_output_dir
 
 
+class Grid(NamedTuple):
+    """How finely cells divide the vectors: projections that name a cell, their scale, and the number of tables."""
+
+    codes: int
+    scale: float
+    tables: int
+
+
+# Each grid with the share of unrelated vectors that meet a vector in its cells, measured with three probes on random vectors.
+# In all of them a pair at a cosine of 0.9 meets with a probability of about 0.94.
+GRIDS = {Grid(1, 1.8, 4): 1e-2, Grid(2, 1.3, 8): 9e-4, Grid(3, 1.1, 12): 1.5e-4, Grid(4, 1.1, 30): 1.5e-5}
+COMPARISONS = 500  # that take about as long as sending a vector to one more cell
+
+
+def grid_for(vectors: int, probes: int) -> Grid:
+    """The grid with the least work for each vector, which is sending it to its cells and comparing it there."""
+    return min(GRIDS, key=lambda grid: grid.tables * (1 + probes) + GRIDS[grid] * vectors / COMPARISONS)
+
+
 def shortest_vectors() -> np.ndarray:
     """The 240 lattice points next to the origin."""
     whole = [[a * (k == i) + b * (k == j) for k in range(8)] for i, j in combinations(range(8), 2) for a in (1, -1) for b in (1, -1)]
@@ -43,22 +64,26 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
-def cells_of(units: np.ndarray, tables: int, probes: int, scale: float, seed: int) -> np.ndarray:
+def cells_of(units: np.ndarray, grid: Grid, probes: int, seed: int) -> np.ndarray:
     """Cell hashes of unit vectors, shaped (vectors, tables, 1 + probes); the first is the vector's own cell."""
     width, near = units.shape[1], shortest_vectors()
-    cells = np.empty((len(units), tables, 1 + probes), np.int64)
-    for t in range(tables):
+    cells = np.empty((len(units), grid.tables, 1 + probes), np.int64)
+    for t in range(grid.tables):
         random = np.random.default_rng([seed, t, width])
-        axes = np.linalg.qr(random.normal(size=(max(width, 8), 8)))[0][:width]
-        points = units @ axes * np.sqrt(max(width, 8) / 8) * scale  # keeps mean distances, times scale
-        points += random.random(8)
-        home = nearest_points(points)
-        reach = 2 * (points - home) @ near.T - (near**2).sum(1)
-        best = np.argsort(-reach, axis=1, kind="stable")[:, :probes]
-        own = np.concatenate([home[:, None], home[:, None] + near[best]], axis=1)
-        code = np.full(own.shape[:2], t * 1000 + width, np.uint64)
-        for k in range(8):
-            code = mix(code + np.rint(2 * own[:, :, k]).astype(np.int64).view(np.uint64) + np.uint64(k))
+        homes, reach = [], []
+        for _ in range(grid.codes):
+            axes = np.linalg.qr(random.normal(size=(max(width, 8), 8)))[0][:width]
+            points = units @ axes * np.sqrt(max(width, 8) / 8) * grid.scale  # keeps mean distances, times scale
+            points += random.random(8)
+            homes.append(nearest_points(points))
+            reach.append(2 * (points - homes[-1]) @ near.T - (near**2).sum(1))
+        best = np.argsort(-np.concatenate(reach, axis=1), axis=1, kind="stable")[:, :probes]
+        code = np.full((len(units), 1 + probes), t * 1000 + width, np.uint64)
+        for c, home in enumerate(homes):
+            step = np.where((best // len(near) == c)[:, :, None], near[best % len(near)], 0)
+            own = np.concatenate([home[:, None], home[:, None] + step], axis=1)
+            for k in range(8):
+                code = mix(code + np.rint(2 * own[:, :, k]).astype(np.int64).view(np.uint64) + np.uint64(k))
         cells[:, t] = code.view(np.int64)
     return cells
 
@@ -69,21 +94,23 @@ def is_comparable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def place_in_cells(vectors: DataFrame, tables: int, probes: int, scale: float, seed: int) -> DataFrame:
+def place_in_cells(vectors: DataFrame, grid: Grid, probes: int, seed: int) -> DataFrame:
     """One row for every cell that a vector lives in or visits: ``cell, lives, id, copies, vector, cells``."""
 
+    copies = grid.tables * (1 + probes)
+    at_once = max(1, 32000 // copies)
+
     def place(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                some = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, at_once):
+                some = batch.slice(start, at_once)
                 lists = some.column(2).to_pylist()
                 for width in sorted({len(v) for v in lists}):
                     rows = np.array([i for i, v in enumerate(lists) if len(v) == width])
                     units = np.array([lists[i] for i in rows], np.float64)
                     units /= np.abs(units).max(1, keepdims=True)
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
-                    cells = cells_of(units, tables, probes, scale, seed)
-                    copies = tables * (1 + probes)
+                    cells = cells_of(units, grid, probes, seed)
                     take = pa.array(np.repeat(rows, copies))
                     bodies = pa.array([np.asarray(lists[i], np.float64).tobytes() for i in rows], pa.binary())
                     known = pa.array([c.tobytes() for c in cells], pa.binary())
@@ -169,15 +196,15 @@ def compare_in_cells(placed: DataFrame, tables: int, threshold: float, block: in
 
 
 def link_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, tables: int = 4, probes: int = 3, scale: float = 1.8, block: int = 600, seed: int = 3
+    embeddings: DataFrame, threshold: float = 0.9, grid: Grid | None = None, probes: int = 3, block: int = 600, seed: int = 3
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings`` (``vec_id, embedding``).
 
     ``n_links`` counts the other vectors found with a cosine of ``threshold`` or more, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the rows that have that id.  Copies are compared once and counted each.
     Vectors that are null, zero or empty, or hold null or non-finite components, link with nothing; nor do vectors of
-    different lengths.  With the default tables a pair at a cosine of 0.9 meets with a probability of about 0.94,
-    one at 0.95 nearly always.
+    different lengths.  An empty table gives an empty result.  The grid follows from the number of different vectors
+    unless given.  A pair at a cosine of 0.9 meets with a probability of about 0.94, one at 0.95 nearly always.
     """
     spark = embeddings.sparkSession
     checkpoint_root(spark)
@@ -186,7 +213,8 @@ def link_vectors(
     different = keyed.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("vector")
     ).checkpoint()
-    compare_in_cells(place_in_cells(different, tables, probes, scale, seed), tables, threshold, block).write.parquet(found_dir)
+    grid = grid or grid_for(different.count(), probes)
+    compare_in_cells(place_in_cells(different, grid, probes, seed), grid.tables, threshold, block).write.parquet(found_dir)
     found = spark.read.parquet(found_dir)
     groups = connected_components(found, "id", "other")
     links = found.groupBy(F.col("id").alias("of")).agg(F.sum("links").alias("links"))

@@ -172,14 +172,36 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert toxicity.drop_toxic(docs, nobody).count() == 802
 
 
-def test_vectors_link_like_brute_force(spark):
+@pytest.mark.parametrize("grid", lattice_join.GRIDS)
+def test_every_grid_finds_near_vectors_and_few_others(grid):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, side = unit(rng.normal(size=(2, 1500, 64)).reshape(-1, 64)).reshape(2, 1500, 64)
+    side = unit(side - (side * one).sum(1, keepdims=True) * one)
+    a, b = (lattice_join.cells_of(units, grid, 3, 3) for units in (one, 0.9 * one + np.sqrt(0.19) * side))
+    assert ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any((1, 2)).mean() >= 0.9
+    homes, counts = np.unique(a[:, :, 0], return_counts=True)
+    place = np.searchsorted(homes, a).clip(max=len(homes) - 1)
+    others = np.where(homes[place] == a, counts[place], 0).sum() - a.shape[0] * a.shape[1]
+    assert others / 1500**2 < 2 * lattice_join.GRIDS[grid]
+
+
+def test_cells_grow_finer_with_the_table():
+    grids = [lattice_join.grid_for(10**n, 3) for n in range(3, 10)]
+    assert [g.codes for g in grids] == sorted(g.codes for g in grids) and grids[0].codes == 1 and grids[-1].codes == 4
+    met = [lattice_join.GRIDS[g] * 10**n for n, g in zip(range(3, 10), grids)]
+    assert met[-1] < met[0] * 10**4  # a million times the vectors
+
+
+@pytest.mark.parametrize("grid", [None, lattice_join.Grid(3, 1.1, 12)])
+def test_vectors_link_like_brute_force(spark, grid):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(400, 32))
     vectors[100:160] = vectors[0] + rng.normal(size=(60, 32)) * 0.2
     vectors[160] = vectors[5]
     odd = [(1000, None), (1001, [0.0] * 32), (1002, [float("nan")] * 32), (1003, [None] * 32), (1004, []), (1005, [1.0, 2.0])]
     table = spark.createDataFrame([*[(i, v.tolist()) for i, v in enumerate(vectors)], *odd], "vec_id long, embedding array<double>")
-    found = {r.vec_id: r for r in lattice_join.link_vectors(table, block=20).collect()}
+    found = {r.vec_id: r for r in lattice_join.link_vectors(table, grid=grid, block=20).collect()}
     units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links = (units @ units.T >= 0.9).sum(1) - 1
     got = np.array([found[i].n_links for i in range(400)])
