@@ -74,3 +74,11 @@ def test_merged_sources_take_each_field_from_the_first_that_has_it(spark, sf001)
                 "; ".join(k for k in (p.get("keywords"), s.get("keywords")) if k) or None,
             )] += 1
     assert Counter(map(tuple, harvest_jobs.outer_merge_sources(spark, sf001).collect())) == want
+
+
+def test_rows_of_a_common_key_are_not_kept_in_memory(spark):
+    """Spark holds all rows of a key at once only for a full outer join."""
+    left, right = tables(spark)
+    joined = full_join(left, right, "title", "name", F.col("n"), F.col("m"), 7)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "simple")
+    assert "LeftOuter" in plan and "FullOuter" not in plan
