@@ -28,6 +28,9 @@ from pubweave.runtime import new_output_dir
 
 log = logging.getLogger(__name__)
 
+#: Seconds of calls that may be stored together, and so be lost when a run is stopped.
+STORED_AFTER = 20.0
+
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("master_ord", T.LongType()),
@@ -134,21 +137,27 @@ def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFra
                    block_rows: int) -> DataFrame:
     """Call a model for ``rows`` and return the results, as stored in the log folder.
 
-    Rows are called in blocks of about ``block_rows``, and each block's results are stored before the
-    next one starts.  A stopped run therefore loses one block at most, and no call is made twice.
+    Rows are called in blocks of about ``block_rows``, and results are stored before the next calls start.  While that takes
+    less than half of ``STORED_AFTER`` seconds, twice as many blocks are called the next time, so a quick model
+    isn't slowed down by storing and a stopped run of a slow one loses one block at most.
     """
     pending, blocks = call_queue(spark, rows, block_rows)
     stamps = []
-    for block in range(blocks):
+    begin, together = 0, 1
+    while begin < blocks:
+        started = time.monotonic()
         stamps.append(time.time_ns() // 1000)
         batch = F.lit(stamps[-1])
         # The stored answer is the trimmed text that is applied, so a reused result equals a fresh one.
-        own = pending.where(F.col("block") == block).drop("block").repartition(spark.sparkContext.defaultParallelism)
-        calls = call(own).withColumn("answer", utrim("answer"))
+        own = pending.where(F.col("block").between(begin, begin + together - 1)).drop("block")
+        calls = call(own.repartition(spark.sparkContext.defaultParallelism)).withColumn("answer", utrim("answer"))
         stamped = calls.withColumn(
             "log_id", F.abs(F.xxhash64(batch, "master_ord", "task", "attempt", "logged_at"))
         ).withColumn("__batch", batch)
         stamped.select(*LOG_SCHEMA.names, "__batch").write.mode("append").partitionBy("__batch").parquet(log_dir)
+        begin += together
+        if time.monotonic() - started < STORED_AFTER / 2:
+            together *= 2
     if not stamps:
         return spark.createDataFrame([], LOG_SCHEMA)
     schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("__batch", T.LongType())])

@@ -108,3 +108,23 @@ def test_errors_before_the_first_blank_row_are_not_called(spark):
     out = enrich.fill_keywords(rows, spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title, abstract: f"about {title}",
                                new_output_dir(spark, "enrich-order"), order="row_index")
     assert {r.title: r.keywords for r in out.collect()} == {"a": "!ERROR", "b": "about b", "c": "about c"}
+
+
+def _batches_stored(spark, log_dir):
+    return spark.read.parquet(log_dir).select("__batch").distinct().count()
+
+
+def _many(spark):
+    return spark.range(200).selectExpr("id master_ord", "concat('t', id) title", "'' abstract", "string(null) keywords",
+                                       "string(null) clean_title", "0 clean_data_flag")
+
+
+def test_results_of_a_quick_model_are_stored_in_growing_batches(spark, monkeypatch):
+    rows = _many(spark).select("master_ord", "title")
+    call = lambda part: enrich.call_rows(part, lambda title: title, ["title"], "clean_title", "m")
+    quick, slow = new_output_dir(spark, "quick-log"), new_output_dir(spark, "slow-log")
+    monkeypatch.setattr(enrich, "STORED_AFTER", 1e9)
+    assert enrich.append_results(spark, rows, call, quick, 25).select("master_ord").distinct().count() == 200
+    monkeypatch.setattr(enrich, "STORED_AFTER", 0.0)
+    assert enrich.append_results(spark, rows, call, slow, 25).select("master_ord").distinct().count() == 200
+    assert (_batches_stored(spark, quick), _batches_stored(spark, slow)) == (4, 8)
