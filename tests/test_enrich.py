@@ -128,3 +128,11 @@ def test_results_of_a_quick_model_are_stored_in_growing_batches(spark, monkeypat
     monkeypatch.setattr(enrich, "STORED_AFTER", 0.0)
     assert enrich.append_results(spark, rows, call, slow, 25).select("master_ord").distinct().count() == 200
     assert (_batches_stored(spark, quick), _batches_stored(spark, slow)) == (4, 8)
+
+
+def test_rounds_of_a_quick_model_store_few_batches(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "STORED_AFTER", 1e9)
+    log_dir = new_output_dir(spark, "rounds-log")
+    out = enrich.enrich_rounds(_many(spark), lambda title, abstract, round_no: title, log_dir, block_rows=25)
+    assert out.where("keywords = concat('t', master_ord) and rounds = 1").count() == 200
+    assert _batches_stored(spark, log_dir) == 4
