@@ -136,3 +136,11 @@ def test_rounds_of_a_quick_model_store_few_batches(spark, monkeypatch):
     out = enrich.enrich_rounds(_many(spark), lambda title, abstract, round_no: title, log_dir, block_rows=25)
     assert out.where("keywords = concat('t', master_ord) and rounds = 1").count() == 200
     assert _batches_stored(spark, log_dir) == 4
+
+
+def test_quickly_cleaned_titles_store_few_batches(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "STORED_AFTER", 1e9)
+    log_dir = new_output_dir(spark, "titles-log")
+    out = enrich.clean_titles(_many(spark), spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title: title, log_dir, block_rows=25)
+    assert out.where("clean_title = title and clean_data_flag = 1 and called").count() == 200
+    assert _batches_stored(spark, log_dir) == 4
