@@ -144,3 +144,11 @@ def test_quickly_cleaned_titles_store_few_batches(spark, monkeypatch):
     out = enrich.clean_titles(_many(spark), spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title: title, log_dir, block_rows=25)
     assert out.where("clean_title = title and clean_data_flag = 1 and called").count() == 200
     assert _batches_stored(spark, log_dir) == 4
+
+
+def test_quickly_found_keywords_store_few_batches(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "STORED_AFTER", 1e9)
+    log_dir = new_output_dir(spark, "keywords-log")
+    out = enrich.fill_keywords(_many(spark), spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title, abstract: title, log_dir, block_rows=25)
+    assert out.where("keywords = title and called").count() == 200
+    assert _batches_stored(spark, log_dir) == 4
