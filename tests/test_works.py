@@ -150,3 +150,13 @@ def test_a_group_of_half_the_members_is_cut_into_blocks(spark):
     rows = spark.createDataFrame([(i, 0) for i in range(90)] + [(i, i % 9) for i in range(90) if i % 9], "member long, group long")
     found = {(r.member, r.other): r.shared for r in overlap.shared_groups(rows, rows, block=10).collect()}
     assert found == {(a, b): 1 + (a % 9 == b % 9 != 0) for a in range(90) for b in range(90) if a != b}
+
+
+def test_members_of_a_common_group_apart_do_not_count(spark):
+    """A group of all members costs no stored pairs, whether it brings them together or keeps them apart."""
+    groups = {f"m{i:02}": {"everyone", f"a{i % 7}", f"b{i % 5}"} for i in range(40)}
+    apart = {name: {f"w{i % 4}", f"own {i}"} for i, name in enumerate(groups)}
+    rows = lambda of: spark.createDataFrame([(m, g) for m, own in of.items() for g in own], "member string, group string")
+    excluded = {(a, b) for a in groups for b in groups if apart[a] & apart[b]}
+    found = overlap.most_shared(rows(groups), None, 5, 15, apart=rows(apart))
+    assert sorted(tuple(r) for r in found.collect()) == best_by_hand(groups, excluded, 5)
