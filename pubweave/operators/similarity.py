@@ -5,7 +5,8 @@ cases, turns every character that is not a letter, digit or underscore into a
 space and trims.  Names that are equal after p are matched by an equi-join.  For the
 others, probes are hashed into blocks and candidates into chunks, and each (block, chunk) group is
 handled in one Arrow task.  A common subsequence is never longer than the characters that both names have, counted
-with repeats; candidates are scored in the order of that bound until it falls below the best score.
+with repeats.  That bound takes a few bit operations for all candidates of a chunk at once, and only those whose bound
+reaches the score of the most promising ones are scored, also together.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 from pubweave.functions.names import match_key
 from pubweave.runtime import checkpoint_root
 
+#: Longest names that are scored together, one bit for each character.
+WORD_BITS = 64
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence (bit-parallel, one pass over ``b``)."""
@@ -42,13 +46,59 @@ def ratio(a: str, b: str) -> int:
     return round(100 * 2 * lcs_length(a, b) / total)
 
 
-def letter_counts(keys: list[str], kinds: int = 64) -> np.ndarray:
-    """How often each kind of character occurs in each key; rare characters may share a kind."""
-    counts = np.zeros((len(keys), kinds), np.int32)
+def letter_bits(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of each key as 128 bits, and how many characters have none.
+
+    A character that comes up n times sets the first n of the 4 bits of its kind.  Characters may share a kind, so two keys have
+    at least as many bits in common as characters, but for those beyond 4 of a kind.
+    """
+    counts = np.zeros((len(keys), 32), np.int64)
     for i, key in enumerate(keys):
         for ch in key:
-            counts[i, ord(ch) % kinds] += 1
-    return counts
+            counts[i, ord(ch) % 32] += 1
+    first = ((1 << np.minimum(counts, 4)) - 1).astype(np.uint64).reshape(len(keys), 2, 16)
+    return np.bitwise_or.reduce(first << np.arange(0, 64, 4, dtype=np.uint64), axis=2), np.maximum(counts - 4, 0).sum(axis=1)
+
+
+class Scorer:
+    """Scores a name against many candidates at once."""
+
+    def __init__(self, keys: list[str]):
+        self.keys, self.lengths = keys, np.array([len(k) for k in keys])
+        self.kinds = {ch: i for i, ch in enumerate(sorted({ch for k in keys if len(k) <= WORD_BITS for ch in k}), 1)}
+        self.codes = np.zeros((len(keys), WORD_BITS), np.int32)
+        for i, key in enumerate(keys):
+            if len(key) <= WORD_BITS:
+                self.codes[i, :len(key)] = [self.kinds[ch] for ch in key]
+        self.bits, _ = letter_bits(keys)
+        self.low, self.high = np.ascontiguousarray(self.bits.T)
+
+    def scores(self, key: str, chosen: np.ndarray) -> np.ndarray:
+        """:func:`ratio` of ``key`` and each chosen candidate."""
+        lengths = self.lengths[chosen]
+        if not key or len(key) > WORD_BITS or lengths.max() > WORD_BITS:
+            return np.array([ratio(key, self.keys[i]) for i in chosen])
+        masks = [0] * (len(self.kinds) + 1)
+        for i, ch in enumerate(key):
+            masks[self.kinds.get(ch, 0)] |= 1 << i
+        masks[0] = 0
+        met = np.array(masks, np.uint64)[self.codes[chosen, :lengths.max()].T]
+        full = np.uint64((1 << len(key)) - 1)
+        v = np.full(len(chosen), full)
+        for own in met:
+            u = v & own
+            v = (v + u) | (v - u)
+        common = len(key) - np.bitwise_count(v & full).astype(np.int64)
+        return np.rint(100 * 2 * common / (lengths + len(key))).astype(np.int64)
+
+    def best(self, key: str, bits: np.ndarray, beyond: int) -> tuple[int, int]:
+        """The highest score and the first candidate that has it."""
+        shared = np.bitwise_count(self.low & bits[0]) + np.bitwise_count(self.high & bits[1]) + float(beyond)
+        bound = np.rint(100 * 2 * shared / np.maximum(self.lengths + len(key), 1))
+        promising = np.flatnonzero(bound >= bound.max() - 2)[:100]
+        chosen = np.flatnonzero(bound >= self.scores(key, promising).max())
+        scores = self.scores(key, chosen)
+        return int(scores.max()), int(chosen[scores.argmax()])
 
 
 _BEST = T.StructType([
@@ -63,27 +113,17 @@ def _best_in_group(probes: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
     if probes.empty or cands.empty:
         return pd.DataFrame(columns=[f.name for f in _BEST.fields])
     cands = cands.sort_values("cand_rank")
-    c_keys = list(cands["cand_key"])
-    c_rank = list(cands["cand_rank"])
-    c_name = list(cands["candidate"])
-    counts, lengths = letter_counts(c_keys), np.array([len(k) for k in c_keys])
+    c_rank, c_name = list(cands["cand_rank"]), list(cands["candidate"])
+    scorer = Scorer(list(cands["cand_key"]))
     rows = []
-    for probe, pkey in zip(probes["probe"], probes["probe_key"]):
-        shared = np.minimum(counts, letter_counts([pkey])).sum(axis=1)
-        bound = np.rint(100 * 2 * shared / np.maximum(lengths + len(pkey), 1))
-        best, best_i = -1, -1
-        for i in np.argsort(-bound, kind="stable").tolist():
-            if bound[i] < best:
-                break
-            s = ratio(pkey, c_keys[i])
-            if s > best or (s == best and i < best_i):
-                best, best_i = s, i
+    for probe, pkey, bits, beyond in zip(probes["probe"], probes["probe_key"], *letter_bits(list(probes["probe_key"]))):
+        best, best_i = scorer.best(pkey, bits, beyond)
         rows.append((probe, best, c_rank[best_i], c_name[best_i]))
     return pd.DataFrame(rows, columns=[f.name for f in _BEST.fields])
 
 
 def best_matches(probes: DataFrame, probe: str, candidates: DataFrame, candidate: str, rank: str,
-                 probe_block: int = 2000, cand_chunk: int = 2000) -> DataFrame:
+                 probe_block: int = 2000, cand_chunk: int = 20_000) -> DataFrame:
     """(probe, candidate, score): the highest-scoring candidate per distinct probe,
     ties to the lowest ``rank``.
 

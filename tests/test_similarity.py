@@ -1,6 +1,8 @@
 import random
 
-from pubweave.operators.similarity import best_matches, lcs_length, ratio
+import numpy as np
+
+from pubweave.operators.similarity import Scorer, best_matches, lcs_length, letter_bits, ratio
 
 
 def _lcs_dp(a, b):
@@ -40,3 +42,13 @@ def test_best_matches_like_comparing_all(spark):
     got = best_matches(spark.createDataFrame([(p,) for p in probes], "name string"), "name",
                        spark.createDataFrame([(c, i) for i, c in enumerate(cands)], "c string, r long"), "c", "r", 7, 9)
     assert {r.probe: (r.score, -cands.index(r.candidate)) for r in got.collect()} == expected
+
+
+def test_many_candidates_are_scored_together():
+    rnd = random.Random(7)
+    keys = ["".join(rnd.choice(letters) for _ in range(rnd.randint(0, 64))).strip() for letters in ("abcdé ", "aab") for _ in range(100)]
+    scorer = Scorer(keys)
+    for key, bits, beyond in zip(keys[::9] + [""], *letter_bits(keys[::9] + [""])):
+        assert scorer.scores(key, np.arange(len(keys))).tolist() == [ratio(key, k) for k in keys]
+        score, first = max((ratio(key, k), -i) for i, k in enumerate(keys))
+        assert scorer.best(key, bits, beyond) == (score, -first)
