@@ -71,10 +71,10 @@ def start_new_exports(exports: DataFrame, master: DataFrame, out_dir: str, check
                       available_now: bool = True) -> StreamingQuery:
     """Append to ``out_dir`` each streamed export row whose (name, merged title) is
     not in ``master`` (the master as it stood before the stream began)."""
-    keys = master.select("name", "title").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = merge.new_records(merge.with_merged_title(batch), keys)
+        rows = merge.with_merged_title(batch)
+        new = merge.new_records(rows, merge.rows_with_keys_of(master, rows))
         write_batch(new.select("export_ord", "name", "title", "journal", "publication_date", "doi", "pub_type"),
                     out_dir, batch_id)
 

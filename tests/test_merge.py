@@ -89,3 +89,10 @@ def test_fill_defaults_years(spark):
     got = sorted(tuple(r) for r in fill_defaults(df).select("pubmed_ord", "year", "doi").collect())
     assert got == [(1, 2019, ""), (2, 2019, "")]
     assert fill_defaults(df).where(F.col("year") == 0).count() == 0
+
+
+def test_only_master_rows_with_incoming_keys_are_compared(spark):
+    master = spark.createDataFrame([("a", "t"), ("a", None), ("b", "t"), (None, None), ("c", "u")], "name string, title string")
+    incoming = spark.createDataFrame([("a", None, 1), ("b", "t", 2), ("b", "t", 3), ("d", "t", 4)], "name string, title string, n int")
+    assert {tuple(r) for r in merge.rows_with_keys_of(master, incoming).collect()} == {("a", None), ("b", "t")}
+    assert merge.rows_with_keys_of(master, incoming, most=2).count() == 5
