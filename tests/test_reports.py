@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from pubweave.plans import harvest_jobs, keyword_jobs, merge_jobs, reports
+from pubweave.runtime import new_output_dir
 from reference_impl import cell_keywords
 
 
@@ -125,3 +126,14 @@ def test_listing_roster_stops_at_first_bad_page(spark, sf001):
     names = harvest_jobs.listing_roster(spark, sf001).collect()
     pages = harvest_jobs.listing_page_names(spark, sf001).collect()
     assert 0 < len(names) <= len(pages)
+
+
+def test_pairs_of_names_are_counted_where_they_are_formed(spark):
+    """A title with many names doesn't make its pairs travel; repeated rows and shared titles count once."""
+    base = new_output_dir(spark, "test-coauthors")
+    rows = [(i, f"n{i % 40:02d}", "Editorial") for i in range(80)] + [(100, "n01", "T"), (90, "n00", "T"), (91, None, "T"), (92, "n02", None)]
+    spark.createDataFrame(rows, "master_ord long, name string, title string").write.parquet(f"{base}/pub_master.parquet")
+    pairs = reports.coauthor_pairs(spark, base)
+    assert "hashpartitioning(name_a" not in pairs._jdf.queryExecution().executedPlan().toString()
+    expected = {(f"n{a:02d}", f"n{b:02d}"): (2 if b == 1 else 1, a) for a in range(40) for b in range(a + 1, 40)}
+    assert {(r.name_a, r.name_b): (r.shared_titles, r.first_ord) for r in pairs.collect()} == expected
