@@ -7,10 +7,10 @@ stream's checkpoint records finished batches, so output is written once and
 nothing is lost or repeated.  Readers merge the batch folders on read.
 
 All state lives in Spark's state store, without a watermark because a row that
-arrives late must still count.  Latest-wins tables (enrichment results, response
-compaction) are streaming aggregations in update mode.  Counts of distinct values
-keep the values seen so far as keys of a streaming deduplication, so a batch costs
-the same however many came before it.  For states larger than the executors'
+arrives late must still count.  The table of latest enrichment results is a streaming
+aggregation in update mode.  Counts of distinct values, and the compaction of
+responses, keep the values seen so far as keys of a streaming deduplication, so a
+batch costs the same however many came before it.  For states larger than the executors'
 memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
 provider.
 """
@@ -32,6 +32,8 @@ from pubweave.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 BATCH_COL = "batch_id"
+#: What names a request whose responses are compacted.
+REQUEST = ["source", "request_key", "page"]
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -130,30 +132,24 @@ def read_enrich_results(spark: SparkSession, out_dir: str, master: DataFrame) ->
 
 def start_response_compaction(responses: DataFrame, out_dir: str, checkpoint_dir: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Latest response per (source, request_key, page) with fetch and failure counts."""
-    once = responses.dropDuplicates(["resp_id"])
-    agg = once.groupBy("source", "request_key", "page").agg(
-        F.max(F.struct("fetched_at", "resp_id", "status", F.length("body").alias("chars"))).alias("__l"),
-        F.count(F.lit(1)).alias("fetches"),
-        F.sum(F.when(F.col("status") != OK, 1).otherwise(0)).alias("failures"),
-    )
+    """Latest response per (source, request_key, page) with fetch and failure counts.
+
+    The ids of responses seen so far are the only state.  Each batch writes what its new responses add to their requests."""
+    once = responses.select(*REQUEST, "resp_id", "status", "fetched_at", F.length("body").cast("long").alias("body_chars")).dropDuplicates(
+        ["resp_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(
-            "source", "request_key", "page", F.col("__l.resp_id").alias("resp_id"),
-            F.col("__l.status").alias("status"), F.col("__l.fetched_at").alias("fetched_at"),
-            F.col("__l.chars").cast("long").alias("body_chars"), F.col("fetches").cast("long"),
-            F.col("failures").cast("long")), out_dir, batch_id)
+        write_batch(batch.groupBy(*REQUEST).agg(
+            F.max(F.struct("fetched_at", "resp_id", "status", "body_chars")).alias("latest"),
+            F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("status") != OK).alias("failures")), out_dir, batch_id)
 
-    return _start(agg, handle, checkpoint_dir, available_now, mode="update")
+    return _start(once, handle, checkpoint_dir, available_now)
 
 
 def read_response_compaction(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_batches(spark, out_dir)
-    keys = ["source", "request_key", "page"]
-    rest = ["resp_id", "status", "fetched_at", "body_chars", "fetches", "failures"]
-    latest = df.groupBy(*[F.col(k) for k in keys]).agg(F.max(F.struct(BATCH_COL, *rest)).alias("__l"))
-    return latest.select(*keys, *[F.col(f"__l.{c}").alias(c) for c in rest])
+    latest = read_batches(spark, out_dir).groupBy(*REQUEST).agg(
+        F.max("latest").alias("latest"), *[F.sum(c).cast("long").alias(c) for c in ("fetches", "failures")])
+    return latest.select(*REQUEST, *[f"latest.{c}" for c in ("resp_id", "status", "fetched_at", "body_chars")], "fetches", "failures")
 
 
 # ---------------------------------------------------------------- counts with distinct values

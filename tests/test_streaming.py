@@ -94,3 +94,19 @@ def test_late_results_of_one_task_keep_those_of_the_other(spark):
     jobs.start_enrich_results(stream, master, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     got = sorted(map(tuple, jobs.read_enrich_results(spark, f"{root}/out", master).collect()))
     assert got == [(1, "new", "Title", 1), (2, "kept", "Two", 1), (3, "!ERROR", "t", 1)]
+
+
+def test_compaction_keeps_only_the_ids_of_responses(spark):
+    """One state for all: a late older response and a copy in a later batch change nothing but the counts."""
+    root = new_output_dir(spark, "test-stream-compaction")
+    schema = "resp_id long, source string, request_key string, page int, status int, body string, fetched_at timestamp"
+    at = lambda hour: datetime(2025, 1, 1, hour)
+    new, old = (2, "s", "k", None, 200, "four", at(5)), (3, "s", "k", None, 500, "x", at(1))
+    for rows in ([new, (1, "s", "k", 0, 404, "", at(2))], [old, new], [(4, "s", "k", 0, 200, None, at(2)), old]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/source")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/source")
+    query = jobs.start_response_compaction(stream, f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert {len(p["stateOperators"]) for p in query.recentProgress} == {1}
+    got = sorted(map(tuple, jobs.read_response_compaction(spark, f"{root}/out").collect()), key=str)
+    assert got == [("s", "k", 0, 4, 200, at(2), None, 2, 1), ("s", "k", None, 2, 200, at(5), 4, 2, 1)]
