@@ -64,6 +64,11 @@ def repair_locants(pieces: Column, keep_trailing: bool = True) -> Column:
     )
 
 
+def is_marker(c) -> Column:
+    """Whether the cell records enrichment state instead of keywords; false for null."""
+    return F.coalesce(utrim(col_(c)).isin(*NON_KEYWORD_CELLS), F.lit(False))
+
+
 def keyword_array(c, delimiter: str = ",", drop_markers: bool = False) -> Column:
     """Keywords of one cell after locant repair.
 
@@ -72,7 +77,7 @@ def keyword_array(c, delimiter: str = ",", drop_markers: bool = False) -> Column
     """
     arr = repair_locants(keyword_pieces(c, delimiter))
     if drop_markers:
-        arr = F.when(utrim(col_(c)).isin(*NON_KEYWORD_CELLS), F.array().cast("array<string>")).otherwise(arr)
+        arr = F.when(is_marker(c), F.array().cast("array<string>")).otherwise(arr)
     return arr
 
 

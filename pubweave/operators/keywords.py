@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubweave.functions.keywords import DIGITS, keyword_array, keyword_pieces, repair_locants
+from pubweave.functions.keywords import DIGITS, is_marker, keyword_pieces, repair_locants
 from pubweave.functions.text import col_
 from pubweave.operators.ordering import dense_index, previous_non_null
 
@@ -20,8 +20,10 @@ def bridge_rows(df: DataFrame, keywords: str, keep, *, position: str = "position
                 keyword: str = "keyword", drop_markers: bool = True, delimiter: str = ",") -> DataFrame:
     """Explode ``keywords`` into (``*keep``, position, keyword) rows, locants repaired
     within each cell."""
-    arr = keyword_array(keywords, delimiter, drop_markers=drop_markers)
-    return df.select(*keep, F.posexplode(arr).alias(position, keyword))
+    # A column of their own: the repair looks at the pieces several times, and they are cut once.
+    pieces = df.where(~is_marker(keywords)) if drop_markers else df
+    pieces = pieces.select(*keep, keyword_pieces(keywords, delimiter).alias("__pieces"))
+    return pieces.select(*keep, F.posexplode(repair_locants(F.col("__pieces"))).alias(position, keyword))
 
 
 def keyword_bridge_table(master: DataFrame, order: str = "master_ord", keywords: str = "keywords",

@@ -178,9 +178,9 @@ def start_keyword_counts(master_stream: DataFrame, state_dir: str, checkpoint_di
                          available_now: bool = True) -> StreamingQuery:
     """Keyword publication, author and row counts kept current as master rows arrive.
 
-    Each batch writes what it adds to the counts of the keywords it touches."""
+    Each batch writes what it adds to the counts of the keywords it touches.  Titles are kept as their digests, which take less room."""
     rows = kw.keyword_rows(master_stream, keep=("name", "title"))
-    return _start_increments(rows, ["keyword"], {"publications": F.col("title"), "authors": F.col("name")}, "rows",
+    return _start_increments(rows, ["keyword"], {"publications": F.md5("title"), "authors": F.col("name")}, "rows",
                              f"{state_dir}/increments", checkpoint_dir, available_now)
 
 

@@ -3,6 +3,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pubweave.operators import keywords as kw
 from pubweave.functions.keywords import keyword_array
 from pubweave.operators.keywords import explode_keywords, keyword_bridge_table
 from reference_impl import cell_keywords, explode_carry, pieces, repair
@@ -40,3 +41,11 @@ def test_bridge_table_matches_plain_python(spark, sf001):
         for pos, kw in enumerate(cell_keywords(cell)):
             expected.append((idx, pos, title, kw))
     assert sorted(tuple(r) for r in got) == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
+def test_keyword_cells_are_cut_once(spark):
+    cells = [("a, 2, 4-D ,",), (" NA ",), ("!ERROR",), (None,), ("7",), ("1, 2, b",)]
+    rows = kw.keyword_rows(spark.createDataFrame(cells, "keywords string").repartition(2), keep=("keywords",))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+    assert sorted(map(tuple, rows.collect())) == [
+        ("1, 2, b", 0, "2,b"), ("7", 0, "7"), ("a, 2, 4-D ,", 0, "a"), ("a, 2, 4-D ,", 1, "2,4-D")]
