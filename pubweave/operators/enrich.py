@@ -5,18 +5,17 @@ Calls are paid and not deterministic, while Spark may recompute a plan or retry
 a task.  So every call result is first appended to an enrichment log (a Parquet
 folder), then read back, and only the stored result is used.  A rerun with the
 same log skips every row that already has a stored success, so a stopped run
-resumes without repeating successful calls.  Calls run in ``mapInPandas`` over
+resumes without repeating successful calls.  Calls run in ``mapInArrow`` over
 the pending rows only; the number of partitions bounds concurrency.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import time
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +59,11 @@ def title_messages(system_text: str, title: str = "title") -> Column:
     return F.array(message("system", F.lit(system_text)), message("user", F.coalesce(title, F.lit(""))))
 
 
+def no_results(spark: SparkSession) -> DataFrame:
+    """An empty log that starts no Python workers."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields])
+
+
 def read_log(spark: SparkSession, path: str | None) -> DataFrame:
     """The results stored under ``path`` (an empty table when nothing is stored yet)."""
     if path:
@@ -69,7 +73,7 @@ def read_log(spark: SparkSession, path: str | None) -> DataFrame:
             # A log folder that no run has written yet holds no results.
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-    return spark.createDataFrame([], LOG_SCHEMA)
+    return no_results(spark)
 
 
 def latest_ok(results: DataFrame, task: str) -> DataFrame:
@@ -89,33 +93,35 @@ def call_rows(rows: DataFrame, fn: Callable, inputs: list[str], task: str, model
     it is passed last and recorded as the attempt number.
     """
 
+    def called(args: list) -> tuple[int, str, str | None]:
+        for tried in range(1, attempts + 1):
+            try:
+                answer = fn(*args)
+                return tried, "ok", None if answer is None else str(answer)
+            except Exception:
+                # A failed call is recorded as an error result, not raised.
+                if backoff and tried < attempts:
+                    time.sleep(backoff * tried)
+        return attempts, "error", None
+
     def run(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                args = ["" if (v is None or (isinstance(v, float) and pd.isna(v))) else v
-                        for v in (getattr(rec, c) for c in inputs)]
-                if round_no is not None:
-                    args.append(round_no)
-                status, answer, tried = "error", None, 0
-                for tried in range(1, attempts + 1):
-                    try:
-                        answer = fn(*args)
-                        status = "ok"
-                        break
-                    except Exception:
-                        # A failed call is recorded as an error result, not raised.
-                        if backoff and tried < attempts:
-                            time.sleep(backoff * tried)
-                out.append({
-                    "master_ord": int(rec.master_ord), "task": task,
-                    "attempt": int(round_no if round_no is not None else tried), "status": status,
-                    "answer": None if answer is None else str(answer), "model": model,
-                    "logged_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                })
-            yield pd.DataFrame(out, columns=[f.name for f in _CALL_SCHEMA.fields])
-
-    return rows.select("master_ord", *inputs).mapInPandas(run, _CALL_SCHEMA)
+        for batch in batches:
+            ids, *columns = batch.columns
+            given = [["" if v is None else v for v in column.to_pylist()] for column in columns]
+            if round_no is not None:
+                given.append([round_no] * len(ids))
+            results, at = [], []
+            for args in zip(*given):
+                results.append(called(args))
+                at.append(time.time_ns() // 1000)
+            tried, status, answers = zip(*results) if results else ((), (), ())
+            yield pa.RecordBatch.from_arrays([
+                ids, pa.array([task] * len(ids), pa.string()),
+                pa.array(tried if round_no is None else [round_no] * len(ids), pa.int32()), pa.array(status, pa.string()),
+                pa.array(answers, pa.string()), pa.array([model] * len(ids), pa.string()), pa.array(at, pa.timestamp("us", "UTC")),
+            ], names=_CALL_SCHEMA.names)
+
+    return rows.select(F.col("master_ord").cast("long"), *inputs).mapInArrow(run, _CALL_SCHEMA)
 
 
 def call_queue(spark: SparkSession, rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
@@ -159,7 +165,7 @@ def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFra
         if time.monotonic() - started < STORED_AFTER / 2:
             together *= 2
     if not stamps:
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return no_results(spark)
     schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("__batch", T.LongType())])
     return spark.read.schema(schema).parquet(log_dir).where(F.col("__batch") >= stamps[0]).select(*LOG_SCHEMA.names)
 

@@ -152,3 +152,9 @@ def test_quickly_found_keywords_store_few_batches(spark, monkeypatch):
     out = enrich.fill_keywords(_many(spark), spark.createDataFrame([], enrich.LOG_SCHEMA), lambda title, abstract: title, log_dir, block_rows=25)
     assert out.where("keywords = title and called").count() == 200
     assert _batches_stored(spark, log_dir) == 4
+
+
+def test_an_empty_log_starts_no_python(spark):
+    empty = enrich.read_log(spark, None)
+    assert empty.columns == enrich.LOG_SCHEMA.names and empty.isEmpty()
+    assert "ExistingRDD" not in empty._jdf.queryExecution().executedPlan().toString()
