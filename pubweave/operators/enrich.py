@@ -170,6 +170,27 @@ def append_results(spark: SparkSession, rows: DataFrame, call: Callable[[DataFra
     return spark.read.schema(schema).parquet(log_dir).where(F.col("__batch") >= stamps[0]).select(*LOG_SCHEMA.names)
 
 
+def with_answers(master: DataFrame, pending: Column, task: str, stored: DataFrame, call: Callable[[DataFrame], DataFrame] | None,
+                 inputs: list[str], log_dir: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The pending rows with ``__status`` and ``__answer`` (null without a result) and ``called``, and the other rows as they are.
+
+    A stored success is reused, and ``call`` answers the other pending rows.  Only pending rows are joined with results.
+    """
+    spark = master.sparkSession
+    pending = F.coalesce(pending, F.lit(False))
+    waiting = master.where(pending)
+    done = latest_ok(stored.unionByName(read_log(spark, log_dir)), task).select(
+        "master_ord", F.lit("ok").alias("__status"), F.col("answer").alias("__answer"), F.lit(False).alias("called"))
+    results = done
+    if call is not None:
+        to_call = waiting.select("master_ord", *inputs).join(done, "master_ord", "left_anti")
+        fresh = append_results(spark, to_call, call, log_dir, block_rows).groupBy("master_ord").agg(
+            F.max(F.struct("logged_at", "log_id", "status", "answer")).alias("n"))
+        results = done.unionByName(fresh.select(
+            "master_ord", F.col("n.status").alias("__status"), utrim("n.answer").alias("__answer"), F.lit(True).alias("called")))
+    return waiting.join(results, "master_ord", "left").withColumn("called", F.coalesce("called", F.lit(False))), master.where(~pending)
+
+
 def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log_dir: str,
                   model: str = "model", attempts: int = 2, backoff: float = 0.0, block_rows: int = 2000,
                   order: str = "master_ord") -> DataFrame:
@@ -211,36 +232,16 @@ def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_
     """Title cleaning: rows with a null or 0 flag are pending; a stored success is
     reused; other pending rows are called.  Success writes ``clean_title`` and flag 1;
     failure sets flag 0 and keeps ``clean_title``.  ``title`` never changes."""
-    spark = master.sparkSession
     flag = F.col("clean_data_flag")
     pending = flag.isNull() | (flag.cast("double") == 0)
-    history = stored.unionByName(read_log(spark, log_dir))
-    done = latest_ok(history, "clean_title").withColumnRenamed("answer", "__stored").withColumnRenamed("found", "__has")
-    with_done = master.withColumn("__pending", pending).join(done, "master_ord", "left")
-    to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
-    if fn is not None:
-        fresh = append_results(spark, to_call.select("master_ord", "title"), lambda rows: call_rows(
-            rows, fn, ["title"], "clean_title", model, attempts, backoff), log_dir, block_rows)
-    else:
-        fresh = spark.createDataFrame([], LOG_SCHEMA)
-    new = fresh.groupBy("master_ord").agg(
-        F.max(F.struct("logged_at", "log_id", "status", "answer")).alias("__n"))
-    j = with_done.join(new, "master_ord", "left")
-    ok_new = F.col("__n.status") == "ok"
-    clean = (
-        F.when(~F.col("__pending"), F.col("clean_title"))
-        .when(F.col("__has"), F.col("__stored"))
-        .when(ok_new, utrim(F.col("__n.answer")))
-        .otherwise(F.col("clean_title"))
-    )
-    new_flag = (
-        F.when(~F.col("__pending"), flag)
-        .when(F.col("__has").isNotNull() | ok_new, F.lit(1))
-        .when(F.col("__n").isNotNull(), F.lit(0))
-        .otherwise(flag)
-    )
-    return j.withColumn("clean_title", clean).withColumn("clean_data_flag", new_flag.cast("int")).withColumn(
-        "called", F.col("__n").isNotNull()).select(*master.columns, "called")
+    answered, others = with_answers(master, pending, "clean_title", stored, fn and (lambda rows: call_rows(
+        rows, fn, ["title"], "clean_title", model, attempts, backoff)), ["title"], log_dir, block_rows)
+    status = F.col("__status")
+    return answered.withColumns({
+        "clean_title": F.when(status == "ok", F.col("__answer")).otherwise(F.col("clean_title")),
+        "clean_data_flag": F.when(status == "ok", F.lit(1)).when(status.isNotNull(), F.lit(0)).otherwise(flag).cast("int"),
+    }).select(*master.columns, "called").unionByName(
+        others.withColumns({"clean_data_flag": flag.cast("int"), "called": F.lit(False)}))
 
 
 def apply_stored(master: DataFrame, stored: DataFrame) -> DataFrame:

@@ -158,3 +158,8 @@ def test_an_empty_log_starts_no_python(spark):
     empty = enrich.read_log(spark, None)
     assert empty.columns == enrich.LOG_SCHEMA.names and empty.isEmpty()
     assert "ExistingRDD" not in empty._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_titles_join_pending_rows_once(spark):
+    out = enrich.clean_titles(_many(spark), enrich.no_results(spark), lambda title: title, new_output_dir(spark, "title-joins"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
