@@ -199,32 +199,16 @@ def fill_keywords(master: DataFrame, stored: DataFrame, fn: Callable | None, log
 
     Returns the master's columns with updated ``keywords`` and a ``called`` flag.
     """
-    spark = master.sparkSession
     blank, error = keywords_blank("keywords"), keywords_error("keywords")
     start = master.where(blank).agg(F.min(order)).first()[0]
     pending = F.lit(False) if start is None else (F.col(order) >= F.lit(start)) & (blank | error)
-    flagged = master.withColumn("__pending", pending)
-    history = stored.unionByName(read_log(spark, log_dir))
-    done = latest_ok(history, "keywords").withColumnRenamed("answer", "__stored").withColumnRenamed("found", "__has")
-    with_done = flagged.join(done, "master_ord", "left")
-    to_call = with_done.where(F.col("__pending") & F.col("__has").isNull())
-    if fn is not None:
-        fresh = append_results(spark, to_call.select("master_ord", "title", "abstract"), lambda rows: call_rows(
-            rows, fn, ["title", "abstract"], "keywords", model, attempts, backoff), log_dir, block_rows)
-    else:
-        fresh = spark.createDataFrame([], LOG_SCHEMA)
-    new = fresh.groupBy("master_ord").agg(
-        F.max(F.struct("logged_at", "log_id", "status", "answer")).alias("__n"))
-    joined = with_done.join(new, "master_ord", "left")
-    answer = F.when(F.col("__n.status") == "ok", utrim(F.col("__n.answer"))).otherwise(F.lit(ERROR_MARK))
-    keywords = (
-        F.when(~F.col("__pending"), F.col("keywords"))
-        .when(F.col("__has"), F.col("__stored"))
-        .when(F.col("__n").isNotNull(), answer)
-        .otherwise(F.col("keywords"))
-    )
-    return joined.withColumn("keywords", keywords).withColumn("called", F.col("__n").isNotNull()).select(
-        *master.columns, "called")
+    inputs = ["title", "abstract"]
+    answered, others = with_answers(master, pending, "keywords", stored, fn and (lambda rows: call_rows(
+        rows, fn, inputs, "keywords", model, attempts, backoff)), inputs, log_dir, block_rows)
+    status = F.col("__status")
+    keywords = F.when(status == "ok", F.col("__answer")).when(status.isNotNull(), F.lit(ERROR_MARK)).otherwise(F.col("keywords"))
+    return answered.withColumn("keywords", keywords).select(*master.columns, "called").unionByName(
+        others.withColumn("called", F.lit(False)))
 
 
 def clean_titles(master: DataFrame, stored: DataFrame, fn: Callable | None, log_dir: str,

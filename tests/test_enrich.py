@@ -163,3 +163,8 @@ def test_an_empty_log_starts_no_python(spark):
 def test_cleaned_titles_join_pending_rows_once(spark):
     out = enrich.clean_titles(_many(spark), enrich.no_results(spark), lambda title: title, new_output_dir(spark, "title-joins"))
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_filled_keywords_join_pending_rows_once(spark):
+    out = enrich.fill_keywords(_many(spark), enrich.no_results(spark), lambda title, abstract: title, new_output_dir(spark, "keyword-joins"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
